@@ -103,11 +103,11 @@ lines AS (
          CASE WHEN usage_unit = 'box'
               THEN CAST(CAST(round_even(""" + _pack("item_name") + """ * quantity / 200.0, 0)
                    AS BIGINT) AS DECIMAL(18,4))
-              ELSE TRY_CAST(quantity AS DECIMAL(18,4)) END AS amount
+              ELSE TRY_CAST(quantity AS DECIMAL(18,4)) END AS counted
   FROM sales_orders s),
 sold AS (
   SELECT l.branch_id, l.week, l.sku, lower(t.team) AS leader, l.location,
-         coalesce(sum(l.amount), 0) AS sold
+         coalesce(sum(l.counted), 0) AS sold
   FROM lines l JOIN tl t ON t.branch_id = l.branch_id
        AND t.sales_person IS NOT DISTINCT FROM l.sales_person
   JOIN (SELECT DISTINCT branch_id, leader FROM leaders) d

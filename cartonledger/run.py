@@ -18,6 +18,8 @@ from cartonledger.plans import balance as B
 from cartonledger.plans import checks as C
 from cartonledger.plans import report as R
 from cartonledger.plans import summaries as SM
+from cartonledger.streaming import jobs as ST
+from cartonledger.session import fresh_path
 from cartonledger.sources import xlsx as X
 from cartonledger.sources.tables import read_inputs
 
@@ -304,3 +306,40 @@ def cells_append_resume(spark: SparkSession, root: str) -> DataFrame:
 
 def balance_upsert(spark: SparkSession, root: str) -> DataFrame:
     return R.balance_upsert_job(spark, read_inputs(spark, root))
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_source(root: str, name: str) -> str:
+    """Path pattern of a table for a file stream (a glob, so a single file works too)."""
+    return f"{root}/{name}.parquet*"
+
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    out = fresh_path(spark, name)
+    return out, f"{out}/_checkpoint"
+
+
+def sold_stream(spark: SparkSession, root: str) -> DataFrame:
+    inputs = read_inputs(spark, root)
+    out, ckpt = _stream_paths(spark, "sold-stream")
+    return ST.sold_stream(spark, _stream_source(root, "sales_orders"), inputs.roster, inputs.leaders,
+                          out, ckpt)
+
+
+def late_line_alerts(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_paths(spark, "late-line-alerts")
+    return ST.late_line_alerts(spark, _stream_source(root, "sales_orders"), out, ckpt)
+
+
+def sales_stream_watermark(spark: SparkSession, root: str) -> DataFrame:
+    inputs = read_inputs(spark, root)
+    out, ckpt = _stream_paths(spark, "sales-watermark")
+    return ST.sales_stream_watermark(spark, _stream_source(root, "sales_orders"), inputs.roster,
+                                     inputs.leaders, out, ckpt)
+
+
+def form_arrival_stream(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_paths(spark, "form-arrivals")
+    return ST.form_arrival_stream(spark, _stream_source(root, "form_files"), read_inputs(spark, root),
+                                  out, ckpt)
