@@ -14,6 +14,7 @@ from cartonledger.operators import additional as A
 from cartonledger.operators import forms as FM
 from cartonledger.operators import sales as S
 from cartonledger.plans import approx as AP
+from cartonledger.plans import attribution as AT
 from cartonledger.plans import balance as B
 from cartonledger.plans import checks as C
 from cartonledger.plans import report as R
@@ -274,6 +275,16 @@ def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     return AP.demand_forecast(S.cartons_sold(inputs.sales, inputs.roster, inputs.leaders))
 
 
+def team_attribution_model(spark: SparkSession, root: str) -> DataFrame:
+    inputs = read_inputs(spark, root)
+    return AT.predict_unknown(inputs.sales, inputs.roster, inputs.leaders)
+
+
+def team_attribution_holdout(spark: SparkSession, root: str) -> DataFrame:
+    inputs = read_inputs(spark, root)
+    return AT.holdout_accuracy(inputs.sales, inputs.roster)
+
+
 # ---------------------------------------------------------------- workbooks and reports
 
 def workbook_ingest(spark: SparkSession, root: str) -> DataFrame:
