@@ -228,6 +228,115 @@ SELECT order_no, line_no, any_value(branch_id) AS branch_id, any_value(week) AS
        count(*) AS copies
 FROM sales_orders GROUP BY ALL HAVING count(*) > 1"""
 
+def _over_balance(select: str) -> str:
+    """A statement reading the balance as ``ab``."""
+    return f"WITH ab AS ({ALLOCATION_BALANCE})\n{select}"
+
+
+NEGATIVE_BALANCE_ALERTS = _over_balance("""
+SELECT *, CAST(-total AS DECIMAL(18,4)) AS shortfall FROM ab WHERE total < 0""")
+
+LEADER_WEEK_SUMMARY = _over_balance("""
+SELECT branch_id, week, leader, location, sum(sat) AS sat, sum(wed) AS wed,
+       sum(extra) AS extra, sum(sold) AS sold, sum(total) AS total, count(*) AS n_rows,
+       count(*) FILTER (WHERE total < 0) AS n_negative
+FROM ab GROUP BY ALL""")
+
+SHEET_WEEK_SUMMARY = _over_balance("""
+SELECT branch_id, week, sheet, count(DISTINCT sku) AS n_skus, sum(sat) AS sat,
+       sum(wed) AS wed, sum(extra) AS extra, sum(sold) AS sold, sum(total) AS total
+FROM ab GROUP BY ALL""")
+
+SIDE_BY_SIDE = _over_balance("""
+SELECT c.branch_id, c.week, c.sheet, c.sku, c.leader, c.flavor,
+       c.sat AS ca_sat, c.wed AS ca_wed, c.extra AS ca_extra, c.sold AS ca_sold,
+       c.total AS ca_total, t.sat AS tx_sat, t.wed AS tx_wed, t.extra AS tx_extra,
+       t.sold AS tx_sold, t.total AS tx_total
+FROM ab c JOIN ab t ON t.branch_id = c.branch_id AND t.week = c.week AND t.sheet = c.sheet
+     AND t.sku = c.sku AND t.leader = c.leader
+WHERE c.location = 'ca' AND t.location = 'tx'""")
+
+SELL_THROUGH = _over_balance("""
+SELECT branch_id, week, leader, location, sum(sat + wed + extra) AS allocated,
+       sum(sold) AS sold,
+       CASE WHEN sum(sat + wed + extra) = 0 THEN NULL
+            ELSE CAST(sum(sold) AS DOUBLE) / CAST(sum(sat + wed + extra) AS DOUBLE) END AS ratio
+FROM ab GROUP BY ALL""")
+
+BALANCE_RUNNING_TOTAL = _over_balance("""
+SELECT branch_id, week, sheet, sku, leader, location, total,
+       sum(total) OVER w AS running_total, CAST(count(*) OVER w AS INTEGER) AS weeks_seen
+FROM ab
+WINDOW w AS (PARTITION BY branch_id, sheet, sku, leader, location ORDER BY week
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)""")
+
+OVERSOLD_TOP_SKUS = _over_balance("""
+SELECT * FROM (
+  SELECT branch_id, week,
+         CAST(row_number() OVER (PARTITION BY branch_id, week ORDER BY total, sheet, sku)
+              AS INTEGER) AS rank,
+         sheet, sku, total
+  FROM (SELECT branch_id, week, sheet, sku, sum(total) AS total FROM ab GROUP BY ALL)
+  WHERE total < 0)
+WHERE rank <= 10""")
+
+ALLOCATION_WEEK_CHANGE = _over_balance("""
+SELECT branch_id, week, sheet, sku, leader, location, allocated,
+       lag(week) OVER w AS prev_week, lag(allocated) OVER w AS prev_allocated,
+       allocated - lag(allocated) OVER w AS change
+FROM (SELECT *, sat + wed + extra AS allocated FROM ab)
+WINDOW w AS (PARTITION BY branch_id, sheet, sku, leader, location ORDER BY week)""")
+
+_BOX_CARTONS = ("CAST(round_even(" + _pack("item_name") + " * quantity / 200.0, 0) AS BIGINT)")
+
+BOX_TO_CARTON = """
+SELECT order_no, line_no, """ + _pack("item_name") + """ AS pack, quantity,
+       """ + _BOX_CARTONS + """ AS cartons
+FROM (SELECT DISTINCT order_no, line_no, item_name, quantity FROM sales_orders
+      WHERE usage_unit = 'box')"""
+
+UNIT_NORMALIZE = """
+SELECT order_no, line_no,
+       CASE WHEN usage_unit = 'box' THEN 'carton' ELSE usage_unit END AS unit,
+       CASE WHEN usage_unit = 'box' THEN CAST(""" + _BOX_CARTONS + """ AS DECIMAL(18,4))
+            ELSE TRY_CAST(quantity AS DECIMAL(18,4)) END AS amount
+FROM (SELECT DISTINCT order_no, line_no, item_name, quantity, usage_unit FROM sales_orders)"""
+
+WAREHOUSE_FILTER = """
+SELECT warehouse,
+       CASE WHEN starts_with(lower(warehouse), 'ca') THEN 'ca'
+            WHEN starts_with(lower(warehouse), 'tx') THEN 'tx' END AS location
+FROM (SELECT DISTINCT warehouse FROM sales_orders)"""
+
+LATE_FORMS = """
+WITH f AS (SELECT DISTINCT file_id, branch_id, week, alloc_round, version, received_at
+           FROM form_files),
+pick AS (SELECT file_id FROM f
+         QUALIFY row_number() OVER (PARTITION BY branch_id, week, alloc_round
+                                    ORDER BY version DESC, received_at DESC, file_id DESC) = 1)
+SELECT f.*, CAST(floor(epoch(received_at - CAST(week AS TIMESTAMP)) / 86400) AS INTEGER)
+              AS delay_days,
+       f.file_id IN (SELECT file_id FROM pick) AS current
+FROM f
+WHERE floor(epoch(received_at - CAST(week AS TIMESTAMP)) / 86400) >= 7"""
+
+DISTINCT_SKUS = _with(CURRENT_FILES, HEADERS) + """
+SELECT s.branch_id, s.week, s.sheet, count(DISTINCT k.sku) AS n_skus
+FROM satsh s LEFT JOIN kept k ON k.branch_id = s.branch_id AND k.week = s.week
+     AND k.sheet = s.sheet
+GROUP BY ALL"""
+
+UNATTRIBUTED_SALES = _with(SALES) + """
+SELECT l.branch_id, l.week, l.sales_person, t.team, count(*) AS lines,
+       CAST(coalesce(sum(l.counted), 0) AS DECIMAL(18,4)) AS cartons
+FROM lines l JOIN tl t ON t.branch_id = l.branch_id
+     AND t.sales_person IS NOT DISTINCT FROM l.sales_person
+LEFT JOIN (SELECT DISTINCT branch_id, leader FROM leaders) d
+     ON d.branch_id = l.branch_id AND d.leader = lower(t.team)
+WHERE l.location IS NOT NULL AND l.unit = 'carton' AND d.leader IS NULL
+GROUP BY ALL"""
+
+
 BY_QUERY = {
     "allocation_balance": ALLOCATION_BALANCE,
     "cartons_sold": CARTONS_SOLD,
@@ -243,4 +352,18 @@ BY_QUERY = {
     "header_dedupe": HEADER_DEDUPE,
     "late_sales_lines": LATE_SALES_LINES,
     "sales_dedupe": SALES_DEDUPE,
+    "negative_balance_alerts": NEGATIVE_BALANCE_ALERTS,
+    "leader_week_summary": LEADER_WEEK_SUMMARY,
+    "sheet_week_summary": SHEET_WEEK_SUMMARY,
+    "side_by_side": SIDE_BY_SIDE,
+    "sell_through": SELL_THROUGH,
+    "balance_running_total": BALANCE_RUNNING_TOTAL,
+    "oversold_top_skus": OVERSOLD_TOP_SKUS,
+    "allocation_week_change": ALLOCATION_WEEK_CHANGE,
+    "box_to_carton": BOX_TO_CARTON,
+    "unit_normalize": UNIT_NORMALIZE,
+    "warehouse_filter": WAREHOUSE_FILTER,
+    "late_forms": LATE_FORMS,
+    "distinct_skus": DISTINCT_SKUS,
+    "unattributed_sales": UNATTRIBUTED_SALES,
 }
