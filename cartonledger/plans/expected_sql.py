@@ -337,6 +337,78 @@ WHERE l.location IS NOT NULL AND l.unit = 'carton' AND d.leader IS NULL
 GROUP BY ALL"""
 
 
+SKU_PREFIX_FILTER = _with(CURRENT_FILES, HEADERS) + """
+SELECT file_id, sheet, row_no, sku FROM kept"""
+
+_ROW_SUM = _with(CURRENT_FILES, HEADERS) + """,
+cellq AS (
+  SELECT c.file_id, c.sheet, c.row_no, o.leader, o.location,
+         sum(""" + lenient("c.value") + """) AS q
+  FROM form_cells c
+  JOIN own_loc o ON o.file_id = c.file_id AND o.sheet = c.sheet AND o.col_no = c.col_no
+  WHERE c.row_no >= 3 GROUP BY ALL),
+rs AS (
+  SELECT k.file_id, k.sheet, k.row_no, l.leader, loc.location, k.sku,
+         CAST(coalesce(q.q, 0) AS DECIMAL(18,4)) AS qty
+  FROM kept k JOIN ldr l ON l.branch_id = k.branch_id
+  CROSS JOIN (VALUES ('ca'), ('tx')) loc(location)
+  LEFT JOIN cellq q ON q.file_id = k.file_id AND q.sheet = k.sheet AND q.row_no = k.row_no
+       AND q.leader = l.leader AND q.location = loc.location)
+"""
+
+ROW_SUM = _ROW_SUM + "SELECT * FROM rs"
+
+SKU_WINDOW_TOTAL = _ROW_SUM + """
+SELECT file_id, sheet, row_no, leader, location, sku, qty AS row_qty,
+       sum(qty) OVER (PARTITION BY file_id, sheet, sku, leader, location) AS sku_qty
+FROM rs"""
+
+ROUNDS_OUTER_JOIN = f"""
+WITH al AS ({ALLOCATION_LONG}),
+s AS (SELECT * FROM al WHERE alloc_round = 'sat'),
+w AS (SELECT * FROM al WHERE alloc_round = 'wed')
+SELECT coalesce(s.branch_id, w.branch_id) AS branch_id, coalesce(s.week, w.week) AS week,
+       coalesce(s.sheet, w.sheet) AS sheet, coalesce(s.sku, w.sku) AS sku,
+       coalesce(s.leader, w.leader) AS leader, coalesce(s.location, w.location) AS location,
+       s.qty AS sat_qty, w.qty AS wed_qty, s.flavor AS sat_flavor, w.flavor AS wed_flavor
+FROM s FULL JOIN w ON s.branch_id = w.branch_id AND s.week = w.week AND s.sheet = w.sheet
+     AND s.sku = w.sku AND s.leader = w.leader AND s.location = w.location"""
+
+SHEET_RANGE = _with(CURRENT_FILES) + """
+SELECT branch_id, week, file_id, sheet, sheet_no FROM satsh"""
+
+SHEET_DIFF = _with(CURRENT_FILES) + """,
+rs AS (SELECT DISTINCT c.branch_id, c.week, c.alloc_round, s.sheet
+       FROM cur c JOIN sheets s USING (file_id)),
+wk AS (SELECT branch_id, week FROM rs GROUP BY ALL
+       HAVING count(DISTINCT alloc_round) FILTER (WHERE alloc_round IN ('sat', 'wed')) = 2)
+SELECT a.branch_id, a.week, a.sheet, a.alloc_round AS only_in
+FROM rs a JOIN wk USING (branch_id, week)
+WHERE a.alloc_round IN ('sat', 'wed')
+  AND NOT EXISTS (SELECT 1 FROM rs b WHERE b.branch_id = a.branch_id AND b.week = a.week
+                  AND b.sheet = a.sheet AND b.alloc_round IN ('sat', 'wed')
+                  AND b.alloc_round <> a.alloc_round)"""
+
+HEADER_LOWERCASE = """
+SELECT file_id, sheet, col_no, lower(value) AS header FROM form_cells WHERE row_no = 2"""
+
+COLUMN_DIFF = _with(CURRENT_FILES, HEADERS) + """,
+pair AS (SELECT s.branch_id, s.week, s.sheet, s.file_id AS sf, w.file_id AS wf
+         FROM satsh s JOIN wedsh w ON w.branch_id = s.branch_id AND w.week = s.week
+              AND w.sheet = s.sheet),
+names AS (
+  SELECT DISTINCT p.branch_id, p.week, p.sheet, 'sat' AS rnd, h.name FROM pair p
+  JOIN hdr h ON h.file_id = p.sf AND h.sheet = p.sheet WHERE h.name IS NOT NULL
+  UNION
+  SELECT DISTINCT p.branch_id, p.week, p.sheet, 'wed', h.name FROM pair p
+  JOIN hdr h ON h.file_id = p.wf AND h.sheet = p.sheet WHERE h.name IS NOT NULL)
+SELECT a.branch_id, a.week, a.sheet, a.name,
+       CASE WHEN a.rnd = 'sat' THEN 'wed' ELSE 'sat' END AS missing_in
+FROM names a
+WHERE NOT EXISTS (SELECT 1 FROM names b WHERE b.branch_id = a.branch_id AND b.week = a.week
+                  AND b.sheet = a.sheet AND b.name = a.name AND b.rnd <> a.rnd)"""
+
+
 BY_QUERY = {
     "allocation_balance": ALLOCATION_BALANCE,
     "cartons_sold": CARTONS_SOLD,
@@ -366,4 +438,12 @@ BY_QUERY = {
     "late_forms": LATE_FORMS,
     "distinct_skus": DISTINCT_SKUS,
     "unattributed_sales": UNATTRIBUTED_SALES,
+    "sku_prefix_filter": SKU_PREFIX_FILTER,
+    "row_sum": ROW_SUM,
+    "sku_window_total": SKU_WINDOW_TOTAL,
+    "rounds_outer_join": ROUNDS_OUTER_JOIN,
+    "sheet_range": SHEET_RANGE,
+    "sheet_diff": SHEET_DIFF,
+    "header_lowercase": HEADER_LOWERCASE,
+    "column_diff": COLUMN_DIFF,
 }
