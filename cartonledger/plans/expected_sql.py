@@ -409,6 +409,121 @@ WHERE NOT EXISTS (SELECT 1 FROM names b WHERE b.branch_id = a.branch_id AND b.we
                   AND b.sheet = a.sheet AND b.name = a.name AND b.rnd <> a.rnd)"""
 
 
+_PAIR_COLUMNS = _with(CURRENT_FILES, HEADERS) + """,
+pair AS (SELECT s.branch_id, s.week, s.sheet, s.file_id AS sf, w.file_id AS wf
+         FROM satsh s JOIN wedsh w ON w.branch_id = s.branch_id AND w.week = s.week
+              AND w.sheet = s.sheet),
+cols AS (
+  SELECT p.branch_id, p.week, p.sheet, 'sat' AS rnd, h.name, h.col_no FROM pair p
+  JOIN hdr h ON h.file_id = p.sf AND h.sheet = p.sheet WHERE h.name IS NOT NULL
+  UNION ALL
+  SELECT p.branch_id, p.week, p.sheet, 'wed', h.name, h.col_no FROM pair p
+  JOIN hdr h ON h.file_id = p.wf AND h.sheet = p.sheet WHERE h.name IS NOT NULL),
+rnds AS (SELECT * FROM (VALUES ('sat'), ('wed')) r(rnd)),
+allnames AS (SELECT DISTINCT branch_id, week, sheet, name FROM cols)
+"""
+
+SCHEMA_ALIGN = _PAIR_COLUMNS + """
+SELECT a.branch_id, a.week, a.sheet, r.rnd AS alloc_round, a.name,
+       NOT EXISTS (SELECT 1 FROM cols c WHERE c.branch_id = a.branch_id AND c.week = a.week
+                   AND c.sheet = a.sheet AND c.rnd = r.rnd AND c.name = a.name) AS added
+FROM allnames a CROSS JOIN rnds r"""
+
+COLUMN_ORDER = _PAIR_COLUMNS + """,
+anchored AS (
+  SELECT o.branch_id, o.week, o.sheet, r.rnd, o.name, o.col_no,
+         (SELECT arg_max(m.col_no, y.col_no) FROM cols y
+          JOIN cols m ON m.branch_id = y.branch_id AND m.week = y.week AND m.sheet = y.sheet
+               AND m.name = y.name AND m.rnd = r.rnd
+          WHERE y.branch_id = o.branch_id AND y.week = o.week AND y.sheet = o.sheet
+            AND y.rnd = o.rnd AND y.col_no < o.col_no) AS anchor_col
+  FROM cols o JOIN rnds r ON r.rnd <> o.rnd
+  WHERE NOT EXISTS (SELECT 1 FROM cols m WHERE m.branch_id = o.branch_id AND m.week = o.week
+                    AND m.sheet = o.sheet AND m.rnd = r.rnd AND m.name = o.name)),
+placed AS (
+  SELECT branch_id, week, sheet, rnd, name, col_no AS k1, 0 AS k2, 0 AS k3, false AS added
+  FROM cols
+  UNION ALL
+  SELECT branch_id, week, sheet, rnd, name, coalesce(anchor_col, 0), 1, col_no, true
+  FROM anchored)
+SELECT branch_id, week, sheet, rnd AS alloc_round, name,
+       CAST(row_number() OVER (PARTITION BY branch_id, week, sheet, rnd ORDER BY k1, k2, k3)
+            AS INTEGER) AS pos,
+       added
+FROM placed"""
+
+TEMPLATE_COMPLETE = _with(CURRENT_FILES, HEADERS) + """
+SELECT s.branch_id, s.week, s.alloc_round, s.sheet, l.leader, loc.location
+FROM sel s JOIN ldr l ON l.branch_id = s.branch_id
+CROSS JOIN (VALUES ('ca'), ('tx')) loc(location)
+WHERE NOT EXISTS (SELECT 1 FROM own_loc o WHERE o.file_id = s.file_id AND o.sheet = s.sheet
+                  AND o.leader = l.leader AND o.location = loc.location)"""
+
+MISSING_ROUNDS = _with(CURRENT_FILES) + """,
+bw AS (SELECT branch_id, week FROM form_files
+       UNION SELECT branch_id, week FROM additional_allocations
+       UNION SELECT branch_id, week FROM sales_orders),
+flags AS (
+  SELECT b.branch_id, b.week,
+         EXISTS (SELECT 1 FROM cur c WHERE c.branch_id = b.branch_id AND c.week = b.week
+                 AND c.alloc_round = 'sat'
+                 AND c.file_id IN (SELECT file_id FROM form_cells)) AS has_sat,
+         EXISTS (SELECT 1 FROM cur c WHERE c.branch_id = b.branch_id AND c.week = b.week
+                 AND c.alloc_round = 'wed'
+                 AND c.file_id IN (SELECT file_id FROM form_cells)) AS has_wed,
+         EXISTS (SELECT 1 FROM additional_allocations a WHERE a.branch_id = b.branch_id
+                 AND a.week = b.week) AS has_additional,
+         EXISTS (SELECT 1 FROM sales_orders o WHERE o.branch_id = b.branch_id
+                 AND o.week = b.week) AS has_sales
+  FROM bw b)
+SELECT * FROM flags WHERE NOT (has_sat AND has_wed AND has_additional AND has_sales)"""
+
+_UNMATCHED = _with(CURRENT_FILES, HEADERS, SALES, EXTRA) + """,
+onform AS (SELECT DISTINCT branch_id, week, sku FROM kept),
+unmatched AS (
+  SELECT branch_id, week, sku, leader, location, 'sold' AS source,
+         CAST(sold AS DECIMAL(18,4)) AS qty FROM sold
+  WHERE NOT EXISTS (SELECT 1 FROM onform f WHERE f.branch_id = sold.branch_id
+                    AND f.week = sold.week AND f.sku = sold.sku)
+  UNION ALL
+  SELECT branch_id, week, sku, leader, location, 'extra', CAST(qty AS DECIMAL(18,4))
+  FROM extra
+  WHERE NOT EXISTS (SELECT 1 FROM onform f WHERE f.branch_id = extra.branch_id
+                    AND f.week = extra.week AND f.sku = extra.sku))
+"""
+
+UNMATCHED_SALES_SKUS = _UNMATCHED + "SELECT * FROM unmatched"
+
+SKU_ON_MANY_SHEETS = _with(CURRENT_FILES, HEADERS) + """
+SELECT branch_id, week, sku, CAST(count(DISTINCT sheet) AS INTEGER) AS n_sheets,
+       list_sort(list(DISTINCT sheet)) AS sheets
+FROM kept GROUP BY ALL HAVING count(DISTINCT sheet) >= 2"""
+
+ROSTER_CONFLICTS = _with(SALES) + """
+SELECT r.branch_id, r.sales, 'repeated' AS kind, CAST(NULL AS VARCHAR) AS other,
+       CAST(count(DISTINCT s.team) AS INTEGER) AS n_teams
+FROM rd r JOIN sales_roster s ON s.branch_id = r.branch_id AND s.sales = r.sales
+GROUP BY r.branch_id, r.sales HAVING count(*) > 1
+UNION ALL
+SELECT a.branch_id, a.sales, 'contained', b.sales, CAST(NULL AS INTEGER)
+FROM rd a JOIN rd b ON b.branch_id = a.branch_id AND b.sales <> a.sales
+     AND contains(b.sales, a.sales) AND a.pos < b.pos"""
+
+SOLD_RECONCILIATION = _with(CURRENT_FILES, HEADERS, SALES, EXTRA, BALANCE) + """,
+onform AS (SELECT DISTINCT branch_id, week, sku FROM kept),
+per_week AS (
+  SELECT s.branch_id, s.week, sum(s.sold) AS sold_total,
+         coalesce(sum(s.sold) FILTER (WHERE f.sku IS NULL), 0) AS sold_off_forms
+  FROM sold s LEFT JOIN onform f ON f.branch_id = s.branch_id AND f.week = s.week
+       AND f.sku = s.sku
+  GROUP BY ALL),
+in_bal AS (SELECT branch_id, week, sum(sold) AS sold_in_balance FROM bal GROUP BY ALL)
+SELECT p.branch_id, p.week, CAST(p.sold_total AS DECIMAL(18,4)) AS sold_total,
+       CAST(p.sold_off_forms AS DECIMAL(18,4)) AS sold_off_forms,
+       CAST(coalesce(b.sold_in_balance, 0) AS DECIMAL(18,4)) AS sold_in_balance
+FROM per_week p LEFT JOIN in_bal b USING (branch_id, week)"""
+
+
 BY_QUERY = {
     "allocation_balance": ALLOCATION_BALANCE,
     "cartons_sold": CARTONS_SOLD,
@@ -446,4 +561,12 @@ BY_QUERY = {
     "sheet_diff": SHEET_DIFF,
     "header_lowercase": HEADER_LOWERCASE,
     "column_diff": COLUMN_DIFF,
+    "schema_align": SCHEMA_ALIGN,
+    "column_order": COLUMN_ORDER,
+    "template_complete": TEMPLATE_COMPLETE,
+    "missing_rounds": MISSING_ROUNDS,
+    "unmatched_sales_skus": UNMATCHED_SALES_SKUS,
+    "sku_on_many_sheets": SKU_ON_MANY_SHEETS,
+    "roster_conflicts": ROSTER_CONFLICTS,
+    "sold_reconciliation": SOLD_RECONCILIATION,
 }
