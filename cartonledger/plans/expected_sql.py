@@ -524,6 +524,99 @@ SELECT p.branch_id, p.week, CAST(p.sold_total AS DECIMAL(18,4)) AS sold_total,
 FROM per_week p LEFT JOIN in_bal b USING (branch_id, week)"""
 
 
+# Report column names and bilingual labels, in report order; {L} is the leader.
+REPORT_LABELS = """
+SELECT l.branch_id, l.leader, CAST(t.position AS INTEGER) AS position, t.col AS "column",
+       replace(t.tpl, '{L}', l.leader) AS label
+FROM (SELECT DISTINCT branch_id, leader FROM leaders) l
+CROSS JOIN (VALUES
+  (1, 'sku', 'sku'),
+  (2, 'flavor', 'flavor/口味'),
+  (3, 'ca_sat', 'ca {L} Sat/周六'),
+  (4, 'ca_wed', 'ca {L} Wed/周三'),
+  (5, 'ca_extra', 'ca {L} Additional/额外分配'),
+  (6, 'ca_sold', 'ca {L} quantity'),
+  (7, 'ca_total', 'ca {L} Total/总数'),
+  (8, 'tx_sat', 'tx {L} Sat/周六'),
+  (9, 'tx_wed', 'tx {L} Wed/周三'),
+  (10, 'tx_extra', 'tx {L} Additional/额外分配'),
+  (11, 'tx_sold', 'tx {L} quantity'),
+  (12, 'tx_total', 'tx {L} Total/总数')) t(position, col, tpl)"""
+
+FORM_VALIDATION = _with(CURRENT_FILES, HEADERS) + """,
+findings AS (
+  SELECT s.file_id, s.sheet, 2 AS row_no, 0 AS col_no, 'no_sku_column' AS problem
+  FROM sel s
+  WHERE NOT EXISTS (SELECT 1 FROM hdr h WHERE h.file_id = s.file_id AND h.sheet = s.sheet
+                    AND h.name = 'sku')
+  UNION ALL
+  SELECT r.file_id, r.sheet, r.row_no, k.sku_col, 'rejected_sku'
+  FROM rowsk r JOIN keycol k ON k.file_id = r.file_id AND k.sheet = r.sheet
+  WHERE r.sku IS NOT NULL AND NOT (starts_with(r.sku, 'B') OR starts_with(r.sku, 'C'))
+  UNION ALL
+  SELECT a.file_id, a.sheet, a.row_no, k.sku_col, 'repeated_sku'
+  FROM kept a JOIN keycol k ON k.file_id = a.file_id AND k.sheet = a.sheet
+  WHERE EXISTS (SELECT 1 FROM kept b WHERE b.file_id = a.file_id AND b.sheet = a.sheet
+                AND b.sku = a.sku AND b.row_no < a.row_no)
+  UNION ALL
+  SELECT c.file_id, c.sheet, c.row_no, c.col_no, 'bad_number'
+  FROM kept k JOIN form_cells c ON c.file_id = k.file_id AND c.sheet = k.sheet
+       AND c.row_no = k.row_no
+  WHERE c.value IS NOT NULL AND """ + lenient("c.value") + """ IS NULL
+    AND EXISTS (SELECT 1 FROM own_loc o WHERE o.file_id = c.file_id AND o.sheet = c.sheet
+                AND o.col_no = c.col_no))
+SELECT DISTINCT file_id, sheet, CAST(row_no AS INTEGER) AS row_no,
+       CAST(col_no AS INTEGER) AS col_no, problem
+FROM findings"""
+
+FORM_REVISION_DIFF = """
+WITH f AS (SELECT DISTINCT file_id, branch_id, week, alloc_round, version, received_at
+           FROM form_files WHERE file_id IN (SELECT file_id FROM form_cells)),
+seq AS (SELECT *, lag(file_id) OVER w AS prev_file, lag(version) OVER w AS prev_version
+        FROM f WINDOW w AS (PARTITION BY branch_id, week, alloc_round
+                            ORDER BY version, received_at, file_id)),
+pairs AS (SELECT * FROM seq WHERE prev_file IS NOT NULL),
+cells AS (SELECT DISTINCT file_id, sheet, row_no, col_no, value FROM form_cells),
+newc AS (SELECT p.file_id AS pf, c.sheet, c.row_no, c.col_no, c.value
+         FROM pairs p JOIN cells c ON c.file_id = p.file_id),
+oldc AS (SELECT p.file_id AS pf, c.sheet, c.row_no, c.col_no, c.value
+         FROM pairs p JOIN cells c ON c.file_id = p.prev_file),
+diff AS (
+  SELECT coalesce(n.pf, o.pf) AS pf, coalesce(n.sheet, o.sheet) AS sheet,
+         coalesce(n.row_no, o.row_no) AS row_no, coalesce(n.col_no, o.col_no) AS col_no,
+         o.value AS old_value, n.value AS new_value,
+         CASE WHEN o.pf IS NULL THEN 'added' WHEN n.pf IS NULL THEN 'removed'
+              ELSE 'changed' END AS change
+  FROM newc n FULL JOIN oldc o ON o.pf = n.pf AND o.sheet = n.sheet AND o.row_no = n.row_no
+       AND o.col_no = n.col_no
+  WHERE o.pf IS NULL OR n.pf IS NULL OR o.value IS DISTINCT FROM n.value)
+SELECT p.branch_id, p.week, p.alloc_round, p.version, p.prev_version, d.sheet, d.row_no,
+       d.col_no, d.old_value, d.new_value, d.change
+FROM diff d JOIN pairs p ON p.file_id = d.pf"""
+
+SALES_QUARANTINE = _with(SALES) + """,
+one AS (SELECT order_no, line_no, any_value(branch_id) AS branch_id, any_value(week) AS week,
+               any_value(sales_person) AS sales_person, any_value(location) AS location,
+               any_value(unit) AS unit, any_value(usage_unit) AS usage_unit,
+               any_value(item_name) AS item_name, any_value(counted) AS counted,
+               count(*) AS copies
+        FROM lines GROUP BY order_no, line_no),
+why AS (
+  SELECT o.*,
+         CASE WHEN o.location IS NULL THEN 'no_location'
+              WHEN o.unit IS DISTINCT FROM 'carton' THEN 'unit_ignored'
+              WHEN o.usage_unit = 'box' AND """ + _pack("o.item_name") + """ IS NULL
+                   THEN 'no_pack_size'
+              WHEN o.counted IS NULL THEN 'null_quantity'
+              WHEN t.team = 'Unknown' THEN 'unknown_team'
+              WHEN d.leader IS NULL THEN 'not_leader' END AS reason
+  FROM one o JOIN tl t ON t.branch_id = o.branch_id
+       AND t.sales_person IS NOT DISTINCT FROM o.sales_person
+  LEFT JOIN (SELECT DISTINCT branch_id, leader FROM leaders) d
+       ON d.branch_id = o.branch_id AND d.leader = lower(t.team))
+SELECT order_no, line_no, branch_id, week, reason, copies FROM why WHERE reason IS NOT NULL"""
+
+
 BY_QUERY = {
     "allocation_balance": ALLOCATION_BALANCE,
     "cartons_sold": CARTONS_SOLD,
@@ -569,4 +662,8 @@ BY_QUERY = {
     "sku_on_many_sheets": SKU_ON_MANY_SHEETS,
     "roster_conflicts": ROSTER_CONFLICTS,
     "sold_reconciliation": SOLD_RECONCILIATION,
+    "report_labels": REPORT_LABELS,
+    "form_validation": FORM_VALIDATION,
+    "form_revision_diff": FORM_REVISION_DIFF,
+    "sales_quarantine": SALES_QUARANTINE,
 }

@@ -36,5 +36,6 @@ def test_query_matches_sql(spark, folder, name):
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM '{folder}/{f}'")
     df = getattr(run, name)(spark, folder)
-    expected = con.execute(f"SELECT {', '.join(df.columns)} FROM ({BY_QUERY[name]})").fetchall()
+    columns = ", ".join(f'"{c}"' for c in df.columns)
+    expected = con.execute(f"SELECT {columns} FROM ({BY_QUERY[name]})").fetchall()
     assert _rows(df.collect()) == _rows(expected)
