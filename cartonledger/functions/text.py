@@ -22,9 +22,12 @@ ASCII_DIGITS = "0123456789"
 # optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Bars per box: the first digit run followed by white space and "bar" in any
-# case.  There is deliberately no word boundary ("3 barrels" gives 3).
-PACK_PATTERN = rf"([0-9]+)[{WHITE_SPACE}]+(?i:bar)"
+# Bars per box: the first run of digits (ASCII or full-width) followed by
+# white space and "bar" in any case.  There is deliberately no word boundary
+# ("3 barrels" gives 3).
+# Full-width digits are U+FF10..U+FF19, written as a range (a list of the
+# characters makes Java's matcher several times slower).
+PACK_PATTERN = rf"([0-9\x{{FF10}}-\x{{FF19}}]+)[{WHITE_SPACE}]+(?i:bar)"
 
 BARS_PER_CARTON = 200
 
@@ -51,10 +54,15 @@ def lenient_number(c: Column | str) -> Column:
 
 
 def pack_size(item_name: Column | str) -> Column:
-    """Bars per box found in a free-text item name, null when absent."""
-    ascii_text = F.translate(_col(item_name), FULL_WIDTH_DIGITS, ASCII_DIGITS)
-    digits = F.regexp_extract(ascii_text, PACK_PATTERN, 1)
-    return F.when(digits != "", digits.try_cast("int"))
+    """Bars per box found in a free-text item name, null when absent.
+
+    Only the matched digits are mapped from full-width to ASCII; mapping the
+    whole text first finds the same match but costs a character lookup per
+    character of every name.
+    """
+    digits = F.regexp_extract(_col(item_name), PACK_PATTERN, 1)
+    return F.when(digits != "", F.translate(digits, FULL_WIDTH_DIGITS, ASCII_DIGITS)
+                  .try_cast("int"))
 
 
 def box_to_carton(pack: Column | str, quantity: Column | str,
