@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 import uuid
@@ -44,6 +45,60 @@ def apply_job_conf(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+# Input bytes per initial shuffle partition.  Adaptive execution merges
+# small shuffle partitions afterwards but never splits them, so the initial
+# count has to be large enough for the biggest stage of the input.
+INPUT_BYTES_PER_SHUFFLE_PARTITION = 512 * 1024 * 1024
+
+# Beyond this many partitions per shuffle, map-output tracking on the
+# driver costs more than bigger partitions do; skewed ones are still split.
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+INITIAL_PARTITIONS_KEY = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int | None:
+    """Total stored size of the given files or folders, from file-system metadata.
+
+    None when the size cannot be listed (for example without JVM access).
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        total = 0
+        for p in paths:
+            path = jvm.org.apache.hadoop.fs.Path(p)
+            fs = path.getFileSystem(conf)
+            if fs.exists(path):
+                total += fs.getContentSummary(path).getLength()
+        return total
+    except Exception:
+        return None
+
+
+def size_shuffles(spark: SparkSession, paths: list[str]) -> int | None:
+    """Set the initial shuffle partition count from the size of the inputs.
+
+    One partition per 512 MB of input, never fewer than
+    ``spark.sql.shuffle.partitions`` or the cluster's default parallelism.
+    An initial count set explicitly by the user is left alone.  Returns the
+    count in force, or None when it was left unchanged.
+    """
+    if spark.conf.get(INITIAL_PARTITIONS_KEY, None) and not getattr(
+            spark, "_cartonledger_sized", False):
+        return None
+    size = input_bytes(spark, paths)
+    if size is None:
+        return None
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    wanted = math.ceil(size / INPUT_BYTES_PER_SHUFFLE_PARTITION)
+    count = min(max(configured, spark.sparkContext.defaultParallelism, wanted),
+                max(configured, MAX_SHUFFLE_PARTITIONS))
+    spark.conf.set(INITIAL_PARTITIONS_KEY, str(count))
+    spark._cartonledger_sized = True
+    return count
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide checkpoint folder named by ``spark.checkpoint.dir``.
 

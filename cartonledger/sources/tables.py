@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from cartonledger import schemas
+from cartonledger.session import size_shuffles
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,7 +46,12 @@ class Inputs:
 
 
 def read_inputs(spark: SparkSession, folder: str) -> Inputs:
-    """All input tables of one folder."""
+    """All input tables of one folder.
+
+    The session's initial shuffle partition count is sized from the tables'
+    stored size (see ``session.size_shuffles``).
+    """
+    size_shuffles(spark, [f"{folder}/{name}.parquet" for name in schemas.INPUTS])
     return Inputs(
         form_files=read_table(spark, folder, "form_files"),
         form_cells=read_table(spark, folder, "form_cells"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -95,3 +96,14 @@ def test_unit_normalize_is_idempotent(spark):
     a = sorted((r.order_no, r.unit, r.amount) for r in once.collect())
     b = sorted((r.order_no, r.unit, r.amount) for r in again.collect())
     assert a == b
+
+
+def test_shuffle_sizing_never_lowers_the_configured_count(spark, data_dir):
+    from cartonledger.session import INITIAL_PARTITIONS_KEY, input_bytes, size_shuffles
+    folder = os.path.join(data_dir, "sf0.001")
+    assert input_bytes(spark, [f"{folder}/sales_orders.parquet"]) > 0
+    assert input_bytes(spark, [f"{folder}/no_such_table.parquet"]) == 0
+    count = size_shuffles(spark, [f"{folder}/sales_orders.parquet"])
+    assert count == max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                        spark.sparkContext.defaultParallelism)
+    assert spark.conf.get(INITIAL_PARTITIONS_KEY) == str(count)
