@@ -61,3 +61,24 @@ def read_inputs(spark: SparkSession, folder: str) -> Inputs:
         leaders=read_table(spark, folder, "leaders"),
         uploads=read_table(spark, folder, "form_uploads"),
     )
+
+
+def inputs_of_weeks(inputs: Inputs, weeks: DataFrame) -> Inputs:
+    """The inputs restricted to the given (branch_id, week) pairs.
+
+    Forms, additions and sales are kept for those pairs only, cells for the
+    kept forms, roster and leaders for their branches; a balance computed on
+    the result equals the full balance on those pairs.
+    """
+    bw = weeks.select("branch_id", "week")
+    branches = bw.select("branch_id").distinct()
+    files = inputs.form_files.join(bw, ["branch_id", "week"], "left_semi")
+    return Inputs(
+        form_files=files,
+        form_cells=inputs.form_cells.join(files.select("file_id").distinct(), "file_id",
+                                          "left_semi"),
+        additional=inputs.additional.join(bw, ["branch_id", "week"], "left_semi"),
+        sales=inputs.sales.join(bw, ["branch_id", "week"], "left_semi"),
+        roster=inputs.roster.join(branches, "branch_id", "left_semi"),
+        leaders=inputs.leaders.join(branches, "branch_id", "left_semi"),
+        uploads=inputs.uploads, extra=dict(inputs.extra))

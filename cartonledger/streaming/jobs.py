@@ -17,9 +17,9 @@ from cartonledger import schemas
 from cartonledger.functions.text import QTY_TYPE
 from cartonledger.operators import sales as S
 from cartonledger.plans import balance as B
-from cartonledger.plans.report import BALANCE_SCHEMA, _restrict
+from cartonledger.plans.report import BALANCE_SCHEMA
 from cartonledger.sinks import tables as sink
-from cartonledger.sources.tables import Inputs
+from cartonledger.sources.tables import Inputs, inputs_of_weeks
 
 SOLD_KEY = ["branch_id", "week", "sku", "leader", "location"]
 
@@ -154,7 +154,7 @@ def form_arrival_stream(spark: SparkSession, files_path: str, inputs: Inputs, ou
         seen = spark.read.schema(schemas.FORM_FILES).parquet(seen_path).select(
             *[f.name for f in schemas.FORM_FILES.fields])
         touched = batch.select("branch_id", "week").distinct()
-        scoped = _restrict(inputs.with_form_files(seen), touched)
+        scoped = inputs_of_weeks(inputs.with_form_files(seen), touched)
         sink.write_partitions(B.allocation_balance(scoped), table_path, ["branch_id", "week"])
 
     files = read_stream(spark, files_path, schemas.FORM_FILES, max_files)

@@ -11,6 +11,7 @@ import decimal
 from cartonledger import schemas
 from cartonledger.plans import balance as B
 from cartonledger.plans import checks as C
+from cartonledger.sources.tables import inputs_of_weeks
 from tests.builders import BRANCH, SAT_FORM, WEEK, form_cells, golden_inputs
 
 KEY = ["branch_id", "week", "sheet", "sku", "leader", "location"]
@@ -57,5 +58,5 @@ def test_no_delta_without_resent_forms(spark):
 def test_restricted_inputs_give_the_same_balance_there(spark):
     inputs = _resent(spark)
     weeks = spark.createDataFrame([(BRANCH, WEEK)], "branch_id bigint, week date")
-    assert (_totals(B.allocation_balance(C.inputs_of_weeks(inputs, weeks)))
+    assert (_totals(B.allocation_balance(inputs_of_weeks(inputs, weeks)))
             == _totals(B.allocation_balance(inputs)))
