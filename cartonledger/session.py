@@ -13,7 +13,9 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: ANSI casts (bad text fails loudly unless
 # try_cast is used), UTC wall clock for timestamp_ntz arithmetic, adaptive
 # execution for runtime broadcast decisions, partition coalescing and skew
-# splitting.
+# splitting, and streaming state kept in RocksDB (on executor disk, with
+# changelog checkpoints) rather than in executor memory, since the
+# de-duplication state of late lines grows with the stream.
 JOB_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -22,6 +24,9 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
