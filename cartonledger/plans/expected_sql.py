@@ -617,6 +617,27 @@ why AS (
 SELECT order_no, line_no, branch_id, week, reason, copies FROM why WHERE reason IS NOT NULL"""
 
 
+SALESPERSON_ALIAS_GROUPS = """
+WITH RECURSIVE
+v AS (SELECT DISTINCT branch_id, sales_person,
+             lower(regexp_replace(sales_person, '^""" + _WS + """+|""" + _WS + """+$', '', 'g'))
+             AS form
+      FROM sales_orders WHERE sales_person IS NOT NULL),
+f AS (SELECT DISTINCT branch_id, form FROM v WHERE form <> ''),
+e AS (SELECT a.branch_id, a.form AS a, b.form AS b FROM f a JOIN f b
+      ON a.branch_id = b.branch_id AND a.form <> b.form
+      AND (contains(a.form, b.form) OR contains(b.form, a.form))),
+reach(branch_id, node, other) AS (
+  SELECT branch_id, form, form FROM f
+  UNION
+  SELECT r.branch_id, r.node, e.b FROM reach r
+  JOIN e ON e.branch_id = r.branch_id AND e.a = r.other),
+grp AS (SELECT branch_id, node, min(other) AS group_name FROM reach GROUP BY ALL)
+SELECT v.branch_id, v.sales_person, g.group_name,
+       CAST(count(*) OVER (PARTITION BY v.branch_id, g.group_name) AS INTEGER) AS group_size
+FROM v JOIN grp g ON g.branch_id = v.branch_id AND g.node = v.form"""
+
+
 BY_QUERY = {
     "allocation_balance": ALLOCATION_BALANCE,
     "cartons_sold": CARTONS_SOLD,
@@ -666,4 +687,5 @@ BY_QUERY = {
     "form_validation": FORM_VALIDATION,
     "form_revision_diff": FORM_REVISION_DIFF,
     "sales_quarantine": SALES_QUARANTINE,
+    "salesperson_alias_groups": SALESPERSON_ALIAS_GROUPS,
 }
