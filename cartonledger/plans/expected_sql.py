@@ -638,6 +638,49 @@ SELECT v.branch_id, v.sales_person, g.group_name,
 FROM v JOIN grp g ON g.branch_id = v.branch_id AND g.node = v.form"""
 
 
+# Rounds whose two highest distinct versions both have cells, with the top version.
+_RESENT = """
+SELECT a.branch_id, a.week, a.alloc_round, a.version AS top FROM (
+  SELECT *, dense_rank() OVER (PARTITION BY branch_id, week, alloc_round
+                               ORDER BY version DESC) AS r
+  FROM (SELECT DISTINCT branch_id, week, alloc_round, version FROM form_files
+        WHERE file_id IN (SELECT file_id FROM form_cells))) a
+WHERE a.r = 1
+  AND EXISTS (SELECT 1 FROM form_files b WHERE b.branch_id = a.branch_id AND b.week = a.week
+              AND b.alloc_round = a.alloc_round AND b.file_id IN (SELECT file_id FROM form_cells)
+              AND b.version < a.version)
+  AND a.version = (SELECT max(c.version) FROM form_files c WHERE c.branch_id = a.branch_id
+                   AND c.week = a.week AND c.alloc_round = a.alloc_round)"""
+
+
+def _balance_without_top(rnd: str) -> str:
+    """The balance with that round's top-version files of re-sent rounds left out."""
+    dropped = (f"SELECT f.file_id FROM form_files f JOIN ({_RESENT}) t "
+               f"ON t.branch_id = f.branch_id AND t.week = f.week "
+               f"AND t.alloc_round = f.alloc_round "
+               f"WHERE t.alloc_round = '{rnd}' AND f.version >= t.top")
+    return ALLOCATION_BALANCE.replace(
+        "FROM form_files", f"FROM form_files WHERE file_id NOT IN ({dropped})")
+
+
+def _version_delta(rnd: str) -> str:
+    weeks = (f"EXISTS (SELECT 1 FROM ({_RESENT}) t WHERE t.alloc_round = '{rnd}' "
+             "AND t.branch_id = {x}.branch_id AND t.week = {x}.week)")
+    return f"""
+SELECT coalesce(o.branch_id, n.branch_id) AS branch_id, coalesce(o.week, n.week) AS week,
+       '{rnd}' AS alloc_round, coalesce(o.sheet, n.sheet) AS sheet,
+       coalesce(o.sku, n.sku) AS sku, coalesce(o.leader, n.leader) AS leader,
+       coalesce(o.location, n.location) AS location, o.total AS old_total, n.total AS new_total
+FROM (SELECT * FROM ({_balance_without_top(rnd)}) x WHERE {weeks.format(x="x")}) o
+FULL JOIN (SELECT * FROM ({ALLOCATION_BALANCE}) y WHERE {weeks.format(x="y")}) n
+  ON o.branch_id = n.branch_id AND o.week = n.week AND o.sheet = n.sheet AND o.sku = n.sku
+     AND o.leader = n.leader AND o.location = n.location
+WHERE o.total IS DISTINCT FROM n.total"""
+
+
+BALANCE_VERSION_DELTA = _version_delta("sat") + "\nUNION ALL\n" + _version_delta("wed")
+
+
 BY_QUERY = {
     "allocation_balance": ALLOCATION_BALANCE,
     "cartons_sold": CARTONS_SOLD,
@@ -688,4 +731,5 @@ BY_QUERY = {
     "form_revision_diff": FORM_REVISION_DIFF,
     "sales_quarantine": SALES_QUARANTINE,
     "salesperson_alias_groups": SALESPERSON_ALIAS_GROUPS,
+    "balance_version_delta": BALANCE_VERSION_DELTA,
 }
