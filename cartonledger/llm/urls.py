@@ -91,7 +91,7 @@ def segmenter(vocabulary_path: str) -> Segmenter:
 def fit_model(pages: DataFrame, vocabulary_path: str, training_hosts: int = TRAINING_HOSTS) -> dict[str, float]:
     """Log odds of being unwanted per word, and of a host as such under the empty word.
 
-    Hosts are labelled by whether a part of their name is one of ``SEED_TERMS``.  Counts
+    Hosts are labelled by whether a word of their name is one of ``SEED_TERMS``.  Counts
     are smoothed by the words' general probability, so unseen words say nothing.
     """
 
@@ -104,8 +104,9 @@ def fit_model(pages: DataFrame, vocabulary_path: str, training_hosts: int = TRAI
         def work(hosts, paths):
             out = []
             for host, path in zip(hosts, paths, strict=True):
-                bad = not SEED_TERMS.isdisjoint(re.split(r"[^a-z]+", host))
-                out += [(word, bad) for word in ["", *cut.tokens(host, path)]]
+                words = cut.tokens(host, path)
+                bad = any(word[5:] in SEED_TERMS for word in words if word.startswith("host:"))
+                out += [(word, bad) for word in ["", *words]]
             return [*zip(*out, strict=True)]
 
         return work
