@@ -63,19 +63,25 @@ def latent_words(passages: DataFrame, weights: dict[bytes, float], rank: int) ->
     scale = np.array(list(weights.values()))
 
     def times_gram(thin: np.ndarray) -> np.ndarray:
+        thin = thin.astype(np.float32)
+
         def start() -> Callable:
             def work(texts):
-                total = np.zeros_like(thin)
+                # Only the rows of words that occur here are sent back.
+                total = {}
                 for words in texts:
                     terms, counts = np.unique([number[w] for w in words.split()], return_counts=True)
                     row = counts * scale[terms]
-                    total[terms] += np.outer(row, row @ thin[terms])
-                return [[total.tobytes()]]
+                    for term, part in zip(terms.tolist(), np.outer(row, row @ thin[terms]), strict=True):
+                        total[term] = total[term] + part if term in total else part
+                return [list(total), [part.astype(np.float32).tobytes() for part in total.values()]]
 
             return work
 
-        parts = map_batches(passages.select("words"), start, "part binary").collect()
-        return sum((np.frombuffer(p["part"]).reshape(thin.shape) for p in parts), np.zeros_like(thin))
+        out = np.zeros(thin.shape)
+        for part in map_batches(passages.select("words"), start, "term int, part binary").toLocalIterator():
+            out[part["term"]] += np.frombuffer(part["part"], np.float32)
+        return out
 
     width = min(len(number), rank + OVERSAMPLE)
     basis = np.random.default_rng(5).standard_normal((len(number), width))
