@@ -46,36 +46,49 @@ def fingerprint(shingles: np.ndarray) -> tuple[int, int]:
     return (value >> 64) - (1 << 63), (value & (1 << 64) - 1) - (1 << 63)
 
 
-def shingle_counts(documents: DataFrame, size: int) -> DataFrame:
-    """Set size, fingerprint and the counted shingles of every document."""
+def text_prints(documents: DataFrame, size: int) -> DataFrame:
+    """Set size and fingerprint of every document."""
 
     def start() -> Callable:
         def work(ids, keys, texts):
-            rows = []
-            for data in texts:
-                found = shingles_of(data, size)
-                counted = found if len(found) <= SMALL_SET else found[found & np.uint64(3) == 0]
-                rows.append((len(found), *fingerprint(found), counted.view(np.int64)))
-            return [ids, keys, *zip(*rows, strict=True)]
+            sets = [shingles_of(data, size) for data in texts]
+            return [ids, keys, list(map(len, sets)), *zip(*map(fingerprint, sets), strict=True)]
 
         return work
 
     rows = documents.select("doc_id", F.xxhash64("text").alias("row_text"), utf8("text").alias("text"))
-    return map_batches(rows, start, "doc_id long, row_text long, n_shingles long, "
-                                    "print_high long, print_low long, counted array<long>")
+    return map_batches(rows, start, "doc_id long, row_text long, n_shingles long, print_high long, print_low long")
+
+
+def counted_shingles(documents: DataFrame, size: int) -> DataFrame:
+    """The shingles that are counted, with the fingerprint of their text.
+
+    They are hashed again rather than kept: as stored numbers they would take more room
+    than the documents.
+    """
+
+    def start() -> Callable:
+        def work(texts):
+            sets = [shingles_of(data, size) for data in texts]
+            return [[fingerprint(s)[0] for s in sets],
+                    [(s if len(s) <= SMALL_SET else s[s & np.uint64(3) == 0]).view(np.int64) for s in sets]]
+
+        return work
+
+    rows = map_batches(documents.select(utf8("text").alias("text")), start, "print_high long, counted array<long>")
+    return rows.select("print_high", F.explode("counted").alias("shingle"))
 
 
-def with_possible_partner(counts: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def with_possible_partner(counted: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Texts with few enough shingles of their own to have a partner; none with one is lost."""
-    spread = counts.select("print_high", "n_shingles", F.explode("counted").alias("shingle"))
-    own = (spread.groupBy("shingle").agg(F.min("print_high").alias("print_high"), F.max("print_high").alias("other"),
-                                         F.max("n_shingles").alias("n_shingles"))
-           .where("print_high = other")
-           .where((F.col("n_shingles") <= SMALL_SET * percent // 100) | (F.col("shingle").bitwiseAND(3) == 0))
-           .groupBy("print_high").agg(F.count("*").alias("own")))
+    own = (counted.groupBy("shingle").agg(F.min("print_high").alias("print_high"), F.max("print_high").alias("other"))
+           .where("print_high = other").groupBy("print_high")
+           .agg(F.count("*").alias("own"), F.count_if(F.col("shingle").bitwiseAND(3) == 0).alias("own_quarter")))
     spare = F.floor(F.col("n_shingles") * (100 - percent) / 100)
+    # Partners of a set up to this size are small sets too, whose shingles are all counted.
+    own_count = F.when(F.col("n_shingles") <= SMALL_SET * percent // 100, F.col("own")).otherwise(F.col("own_quarter"))
     return (texts.where("n_shingles > 0").join(own, "print_high", "left")
-            .where(F.coalesce("own", F.lit(0)) <= spare).drop("own"))
+            .where(F.coalesce(own_count, F.lit(0)) <= spare).drop("own", "own_quarter"))
 
 
 def shingle_sets(documents: DataFrame, texts: DataFrame, size: int) -> DataFrame:
@@ -219,10 +232,10 @@ def group_near_copies(documents: DataFrame, size: int = 5, percent: int = 80,
     alone; repeated rows share a component; rows with a null id join a component but never
     name one; an empty table gives no rows; other columns are ignored.
     """
-    counts = stage(shingle_counts(documents, size), "shingle-counts")
+    counts = stage(text_prints(documents, size), "text-prints")
     prints = ["print_high", "print_low", "n_shingles"]
     texts = counts.where("doc_id is not null").groupBy(*prints).agg(F.min("doc_id").alias("first_doc"))
-    possible = with_possible_partner(counts, texts, percent)
+    possible = with_possible_partner(counted_shingles(documents, size), texts, percent)
     sets = stage(shingle_sets(documents, possible, size), "shingle-sets")
     clustered = (clusters(sets, percent).withColumnRenamed("component", "cluster"))
     leaders = clustered.select(F.col("cluster").alias("id")).distinct().withColumn("cluster", F.col("id"))
@@ -230,6 +243,6 @@ def group_near_copies(documents: DataFrame, size: int = 5, percent: int = 80,
     linked = components(cluster_links(sets.join(members, "doc_id"), percent, block_shingles))
     named = (texts.join(linked.withColumnRenamed("id", "first_doc"), "first_doc", "left")
              .select(*prints, F.coalesce("component", "first_doc").alias("component")))
-    return counts.drop("counted").join(named, prints, "left").select(
+    return counts.join(named, prints, "left").select(
         "doc_id", "row_text", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
