@@ -7,6 +7,7 @@ U+0009 to U+000D, and ``bytes.lower()`` folds exactly A to Z.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +59,12 @@ def map_batches(df: DataFrame, start: Callable, ddl: str) -> DataFrame:
     return df.mapInArrow(run, ddl)
 
 
+@lru_cache(maxsize=1)
+def worker_model(load: Callable, path: str):
+    """The model a Python worker keeps between tasks; loading another one frees it."""
+    return load(path)
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder of ``spark.checkpoint.dir`` and read it back.
 

@@ -12,17 +12,16 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartonledger.llm.batches import map_batches, stage
+from cartonledger.llm.batches import map_batches, stage, worker_model
 
 # Words whose token ids a worker remembers; others are encoded again when they recur.
-CACHED_WORDS = 700_000
+CACHED_WORDS = 450_000
 
 # Tokens packed together.  Every piece counts PIECE_WEIGHT more, which also bounds
 # the number of pieces of a group when documents are tiny.
@@ -78,18 +77,13 @@ class WordTokenizer:
         return [b"".join([known[w] if w in known else missing[w] for w in words]) for words in parts]
 
 
-@lru_cache(maxsize=2)
-def word_tokenizer(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
-
-
 def token_pieces(documents: DataFrame, tokenizer_path: str, length: int, end_id: int,
                  with_ids: bool = False) -> DataFrame:
     """Cut every document's ids, closed by ``end_id``, into pieces of at most ``length``."""
     end, width = np.array([end_id], "<u4").tobytes(), 4 * length
 
     def start() -> Callable:
-        tokenizer = word_tokenizer(tokenizer_path)
+        tokenizer = worker_model(WordTokenizer, tokenizer_path)
 
         def work(ids, texts):
             rows = []

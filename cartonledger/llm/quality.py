@@ -10,19 +10,18 @@ from __future__ import annotations
 
 from collections import ChainMap
 from collections.abc import Callable
-from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartonledger.llm.batches import map_batches, stage, utf8, window_hashes, word_hashes
+from cartonledger.llm.batches import map_batches, stage, utf8, window_hashes, word_hashes, worker_model
 
 SYMBOLS = b"#*$%&|<>"
 # Bytes that are no word character of their own: white space and UTF-8 continuation bytes.
 NOT_COUNTED = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 REPEAT_WINDOW = 8
-CACHED_WORDS = 700_000
+CACHED_WORDS = 450_000
 # Pieces 3 to 258 of a byte-fallback vocabulary stand for single bytes.
 BYTE_PIECES = slice(3, 259)
 
@@ -50,11 +49,6 @@ class WordPieces:
         return [np.frombuffer(b"".join(map(codes.__getitem__, words)), np.uint16) for words in documents]
 
 
-@lru_cache(maxsize=1)
-def word_pieces(path: str) -> WordPieces:
-    return WordPieces(path)
-
-
 def repeated_words(words: list[bytes], window: int = REPEAT_WINDOW) -> int:
     """Words inside runs of ``window`` words that occur at least twice in the text."""
     runs = window_hashes(word_hashes(words), window)
@@ -84,7 +78,7 @@ def measure(documents: DataFrame, vocabulary_path: str) -> DataFrame:
     """One row of counts and token measures per document (``doc_id``, ``lang``, row key)."""
 
     def start() -> Callable:
-        pieces = word_pieces(vocabulary_path)
+        pieces = worker_model(WordPieces, vocabulary_path)
 
         def work(ids, langs, texts, *keys):
             words = [data.split() for data in texts]
