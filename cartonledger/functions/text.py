@@ -50,7 +50,14 @@ def lenient_number(c: Column | str) -> Column:
     from zero to 4 decimals; values beyond ``decimal(18,4)`` become null.
     """
     text = strip_space(c)
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(QTY_TYPE))
+    # An exponent far beyond the text's length decides the value alone; expanding
+    # such a number would take minutes.
+    exponent = F.regexp_extract(text, "[eE]([+-]?)0*([0-9]*)$", 2)
+    extreme = (F.length(exponent) > 4) | (exponent.try_cast("int") > F.length(text) + 30)
+    tiny = text.rlike("[eE]-") | ~F.regexp_extract(text, "^([^eE]*)", 1).rlike("[1-9]")
+    value = (F.when(F.coalesce(extreme, F.lit(False)), F.when(tiny, F.lit(0).cast(QTY_TYPE)))
+             .otherwise(text.try_cast(QTY_TYPE)))
+    return F.when(text.rlike(NUMBER_PATTERN), value)
 
 
 def pack_size(item_name: Column | str) -> Column:

@@ -640,17 +640,13 @@ FROM v JOIN grp g ON g.branch_id = v.branch_id AND g.node = v.form"""
 
 # Rounds whose two highest distinct versions both have cells, with the top version.
 _RESENT = """
-SELECT a.branch_id, a.week, a.alloc_round, a.version AS top FROM (
-  SELECT *, dense_rank() OVER (PARTITION BY branch_id, week, alloc_round
+SELECT branch_id, week, alloc_round, max(version) AS top FROM (
+  SELECT *, row_number() OVER (PARTITION BY branch_id, week, alloc_round
                                ORDER BY version DESC) AS r
-  FROM (SELECT DISTINCT branch_id, week, alloc_round, version FROM form_files
-        WHERE file_id IN (SELECT file_id FROM form_cells))) a
-WHERE a.r = 1
-  AND EXISTS (SELECT 1 FROM form_files b WHERE b.branch_id = a.branch_id AND b.week = a.week
-              AND b.alloc_round = a.alloc_round AND b.file_id IN (SELECT file_id FROM form_cells)
-              AND b.version < a.version)
-  AND a.version = (SELECT max(c.version) FROM form_files c WHERE c.branch_id = a.branch_id
-                   AND c.week = a.week AND c.alloc_round = a.alloc_round)"""
+  FROM (SELECT f.branch_id, f.week, f.alloc_round, f.version, count(c.file_id) AS stored
+        FROM form_files f LEFT JOIN (SELECT DISTINCT file_id FROM form_cells) c
+          ON c.file_id = f.file_id GROUP BY ALL))
+WHERE r <= 2 AND stored > 0 GROUP BY branch_id, week, alloc_round HAVING count(*) = 2"""
 
 
 def _balance_without_top(rnd: str) -> str:

@@ -55,10 +55,6 @@ def apply_job_conf(spark: SparkSession) -> None:
 # count has to be large enough for the biggest stage of the input.
 INPUT_BYTES_PER_SHUFFLE_PARTITION = 512 * 1024 * 1024
 
-# Beyond this many partitions per shuffle, map-output tracking on the
-# driver costs more than bigger partitions do; skewed ones are still split.
-MAX_SHUFFLE_PARTITIONS = 100_000
-
 INITIAL_PARTITIONS_KEY = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
@@ -97,8 +93,7 @@ def size_shuffles(spark: SparkSession, paths: list[str]) -> int | None:
         return None
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     wanted = math.ceil(size / INPUT_BYTES_PER_SHUFFLE_PARTITION)
-    count = min(max(configured, spark.sparkContext.defaultParallelism, wanted),
-                max(configured, MAX_SHUFFLE_PARTITIONS))
+    count = max(configured, spark.sparkContext.defaultParallelism, wanted)
     spark.conf.set(INITIAL_PARTITIONS_KEY, str(count))
     spark._cartonledger_sized = True
     return count

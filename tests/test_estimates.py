@@ -10,6 +10,7 @@ import duckdb
 import pytest
 
 from cartonledger import run
+from cartonledger.plans import approx
 from cartonledger.plans import expected_sql as X
 
 
@@ -90,26 +91,40 @@ def test_top_salespeople_shares(spark, tables):
         assert abs(share - s) <= 0.01, key
 
 
-def test_forecast_is_the_weighted_average_of_recent_weeks(spark, tables):
+def test_forecast_is_the_weighted_average_of_all_weeks(spark, tables):
     folder, con = tables
-    alpha, history = 0.5, 8
+    alpha = 0.5
     sold = con.execute(X.CARTONS_SOLD).fetchall()
-    last = {}
+    last, first = {}, {}
     for b, w, *_ in sold:
-        last[b] = max(last.get(b, w), w)
-    norm = sum((1 - alpha) ** k for k in range(history))
+        last[b], first[b] = max(last.get(b, w), w), min(first.get(b, w), w)
+    norm = {b: sum((1 - alpha) ** k for k in range((last[b] - first[b]).days // 7 + 1)) for b in last}
     expected = defaultdict(float)
     weeks = defaultdict(int)
     for b, w, sku, leader, loc, qty in sold:
         age = (last[b] - w).days // 7
-        if age < history:
-            expected[(b, sku, leader, loc)] += (1 - alpha) ** age * float(qty)
-            weeks[(b, sku, leader, loc)] += 1
+        expected[(b, sku, leader, loc)] += (1 - alpha) ** age * float(qty)
+        weeks[(b, sku, leader, loc)] += 1
     got = {(r.branch_id, r.sku, r.leader, r.location): r
            for r in run.demand_forecast(spark, folder).collect()}
     assert set(got) == set(expected)
     for key, total in expected.items():
         r = got[key]
-        assert float(r.forecast) == pytest.approx(total / norm, abs=1e-4), key
+        assert float(r.forecast) == pytest.approx(total / norm[key[0]], abs=1e-4), key
         assert r.weeks_with_sales == weeks[key]
         assert (r.forecast_week - last[key[0]]).days == 7
+
+
+def test_forecast_of_one_week_and_of_an_old_sale(spark):
+    rows = [(1, "2024-01-06", "A", 100), (2, "2024-01-06", "A", 8), (2, "2024-03-16", "B", 4)]
+    sold = spark.createDataFrame(rows, "branch_id long, week string, sku string, sold int").selectExpr(
+        "branch_id", "date(week) week", "sku", "'lena' leader", "'ca' location", "decimal(sold) sold")
+    got = {(r.branch_id, r.sku): float(r.forecast) for r in approx.demand_forecast(sold).collect()}
+    assert got[1, "A"] == 100 and got.keys() == {(1, "A"), (2, "A"), (2, "B")} and got[2, "A"] > 0
+
+
+def test_week_without_net_sales_has_no_shares(spark, monkeypatch):
+    lines = spark.createDataFrame([(1, 1, "a", 5), (1, 1, "b", -5), (1, 2, "a", 5)],
+                                  "branch_id int, week int, sales_person string, amount int")
+    monkeypatch.setattr(approx.S, "attributed_lines", lambda *_: lines)
+    assert [(r.week, r.share_est) for r in approx.top_salespeople_approx(lines, lines, lines).collect()] == [(2, 1.0)]

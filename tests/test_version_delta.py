@@ -60,3 +60,10 @@ def test_restricted_inputs_give_the_same_balance_there(spark):
     weeks = spark.createDataFrame([(BRANCH, WEEK)], "branch_id bigint, week date")
     assert (_totals(B.allocation_balance(inputs_of_weeks(inputs, weeks)))
             == _totals(B.allocation_balance(inputs)))
+
+
+def test_no_delta_over_a_version_without_cells(spark):
+    inputs = _resent(spark)
+    listed = inputs.form_files.unionByName(spark.createDataFrame(
+        [(14, BRANCH, WEEK, "sat", 3, "sat-v3.xlsx", dt.datetime(2027, 1, 4, 9, 0))], schemas.FORM_FILES))
+    assert C.balance_version_delta(inputs.with_form_files(listed), B.allocation_balance).count() == 0
