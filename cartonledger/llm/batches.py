@@ -65,14 +65,24 @@ def worker_model(load: Callable, path: str):
     return load(path)
 
 
+# Spark setting that deletes the shuffle files of a query when the query ends.
+DELETE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder of ``spark.checkpoint.dir`` and read it back.
 
-    Later steps then restart from these files when an executor is lost.
+    Later steps then restart from these files when an executor is lost, so the shuffle
+    files that led to them are deleted at once.
     """
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, fresh_path(df.sparkSession, name)
+    before = spark.conf.get(DELETE_SHUFFLES, "false")
+    spark.conf.set(DELETE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DELETE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def utf8(column: str) -> F.Column:

@@ -235,7 +235,7 @@ def group_near_copies(documents: DataFrame, size: int = 5, percent: int = 80,
     counts = stage(text_prints(documents, size), "text-prints")
     prints = ["print_high", "print_low", "n_shingles"]
     texts = counts.where("doc_id is not null").groupBy(*prints).agg(F.min("doc_id").alias("first_doc"))
-    possible = with_possible_partner(counted_shingles(documents, size), texts, percent)
+    possible = stage(with_possible_partner(counted_shingles(documents, size), texts, percent), "possible-partners")
     sets = stage(shingle_sets(documents, possible, size), "shingle-sets")
     clustered = (clusters(sets, percent).withColumnRenamed("component", "cluster"))
     leaders = clustered.select(F.col("cluster").alias("id")).distinct().withColumn("cluster", F.col("id"))
