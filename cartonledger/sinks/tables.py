@@ -1,4 +1,7 @@
-"""Parquet table writes: replace, partition overwrite, append, staged copies.
+"""Parquet table writes: replace, partition overwrite, staged copies, and tables kept in parts.
+
+A table kept in parts never changes stored files.  A write adds a part, which counts once it
+is complete, so a stopped write leaves the table as it was and is simply done again.
 
 Paths are plain Hadoop paths (HDFS, S3, local), so the same code writes to
 whatever shared storage the cluster uses.
@@ -6,7 +9,11 @@ whatever shared storage the cluster uses.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartonledger.session import fresh_path
 
@@ -44,10 +51,6 @@ def write_partitions(df: DataFrame, path: str, partitions: list[str]) -> None:
      .partitionBy(*partitions).parquet(path))
 
 
-def append(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
-
-
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Materialise ``df`` as a table in the shared checkpoint folder.
 
@@ -67,13 +70,55 @@ def write_version(df: DataFrame, path: str) -> None:
     df.write.parquet(f"{path}/v={max(versions, default=0) + 1}")
 
 
-def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    """The newest completed version written by ``write_version``."""
-    fs, _ = _fs_path(spark, path)
-    jvm = spark.sparkContext._jvm
-    done = sorted((int(n.split("=", 1)[1]) for n in _list(spark, path) if n.startswith("v=")
-                   if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{n}/_SUCCESS"))),
-                  reverse=True)
-    if not done:
-        raise FileNotFoundError(f"no completed version under {path}")
-    return spark.read.parquet(f"{path}/v={done[0]}")
+def _complete(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders under ``path`` whose write was finished."""
+    return [n for n in _list(spark, path) if exists(spark, f"{path}/{n}/_SUCCESS")]
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest completed version written by ``write_version``; None without one."""
+    done = [int(n.split("=", 1)[1]) for n in _complete(spark, path) if n.startswith("v=")]
+    return spark.read.parquet(f"{path}/v={max(done)}") if done else None
+
+
+def add_part(df: DataFrame, path: str) -> None:
+    """Add the rows of ``df`` to the table at ``path``, all of them or none."""
+    df.write.parquet(f"{path}/part-{uuid.uuid4().hex}")
+
+
+def read_parts(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The rows of all complete parts; None while there is none."""
+    parts = [f"{path}/{n}" for n in _complete(spark, path)]
+    return spark.read.schema(schema).parquet(*parts) if parts else None
+
+
+WEEK_KEY = ["branch_id", "week"]
+
+
+def read_week_index(spark: SparkSession, path: str) -> DataFrame | None:
+    """The branch-weeks of a table kept by ``write_weeks``, with the ``part`` that holds each."""
+    return read_latest(spark, f"{path}/index")
+
+
+def write_weeks(rows: DataFrame, path: str, index: DataFrame) -> None:
+    """Replace whole branch-weeks of the table at ``path``.
+
+    ``index`` lists every branch-week that the table has from now on.  Those with a null
+    ``part`` are taken from ``rows`` (a week without rows there becomes empty), the others
+    stay in the part named.  Weeks that ``index`` lacks are gone.  Readers see the change when
+    the index is complete.  Parts that the index no longer names can be deleted at leisure.
+    """
+    part = f"part-{uuid.uuid4().hex}"
+    (rows.hint("rebalance", *WEEK_KEY).write.partitionBy(*WEEK_KEY)
+     .parquet(f"{path}/rows/part={part}"))
+    write_version(index.withColumn("part", F.coalesce("part", F.lit(part))), f"{path}/index")
+
+
+def read_weeks(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The current rows of a table kept by ``write_weeks``; none before its first write."""
+    index = read_week_index(spark, path)
+    if index is None:
+        return spark.createDataFrame([], schema)
+    stored = T.StructType([*schema.fields, T.StructField("part", T.StringType())])
+    return (spark.read.schema(stored).parquet(f"{path}/rows")
+            .join(index, [*WEEK_KEY, "part"], "left_semi").select(*schema.names))

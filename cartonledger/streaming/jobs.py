@@ -143,7 +143,7 @@ def form_arrival_stream(spark: SparkSession, files_path: str, inputs: Inputs, ou
 
     Each batch first records the arrived form_files rows (its own folder,
     so a replay replaces it), then recomputes the balance of the touched
-    branch-weeks from all files seen so far and replaces their partitions.
+    branch-weeks from all files seen so far and replaces them as a whole.
     Version selection over everything seen makes the result independent of
     arrival order: a late lower version never wins, a repeat changes nothing.
     """
@@ -155,11 +155,13 @@ def form_arrival_stream(spark: SparkSession, files_path: str, inputs: Inputs, ou
             *[f.name for f in schemas.FORM_FILES.fields])
         touched = batch.select("branch_id", "week").distinct()
         scoped = inputs_of_weeks(inputs.with_form_files(seen), touched)
-        sink.write_partitions(B.allocation_balance(scoped), table_path, ["branch_id", "week"])
+        index = touched.withColumn("part", F.lit(None).cast("string"))
+        if (before := sink.read_week_index(spark, table_path)) is not None:
+            index = index.unionByName(before.join(touched, sink.WEEK_KEY, "left_anti"))
+        sink.write_weeks(B.allocation_balance(scoped), table_path, index)
 
     files = read_stream(spark, files_path, schemas.FORM_FILES, max_files)
     query = (files.writeStream.foreachBatch(per_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(query)
-    return (spark.read.schema(BALANCE_SCHEMA).parquet(table_path)
-            .select(*schemas.BALANCE_COLUMNS))
+    return sink.read_weeks(spark, table_path, BALANCE_SCHEMA)
