@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 from collections import defaultdict
@@ -12,6 +13,7 @@ import pytest
 from cartonledger import run
 from cartonledger.plans import approx
 from cartonledger.plans import expected_sql as X
+from tests.builders import BRANCH, WEEK, make_inputs, sale
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -123,8 +125,13 @@ def test_forecast_of_one_week_and_of_an_old_sale(spark):
     assert got[1, "A"] == 100 and got.keys() == {(1, "A"), (2, "A"), (2, "B")} and got[2, "A"] > 0
 
 
-def test_week_without_net_sales_has_no_shares(spark, monkeypatch):
-    lines = spark.createDataFrame([(1, 1, "a", 5), (1, 1, "b", -5), (1, 2, "a", 5)],
-                                  "branch_id int, week int, sales_person string, amount int")
-    monkeypatch.setattr(approx.S, "attributed_lines", lambda *_: lines)
-    assert [(r.week, r.share_est) for r in approx.top_salespeople_approx(lines, lines, lines).collect()] == [(2, 1.0)]
+def test_week_without_net_sales_has_no_shares(spark):
+    later = WEEK + dt.timedelta(days=7)
+    lines = [sale(1, "B001", "Mint", "Lee", "CA Main", "carton", 5),
+             sale(2, "B001", "Mint", "Kim", "CA Main", "carton", -5),
+             sale(3, "B001", "Mint", "Lee", "CA Main", "carton", 5, week=later),
+             sale(4, "B001", "Mint", "Walk-in", "CA Main", "carton", 5, week=later)]
+    inputs = make_inputs(spark, [], [], sales=lines, leaders=[(BRANCH, "ann", 1)],
+                         roster=[(BRANCH, 1, "Lee", "Ann"), (BRANCH, 2, "Kim", "Ann")])
+    found = approx.top_salespeople_approx(inputs.sales, inputs.roster, inputs.leaders).collect()
+    assert [(r.week, r.sales_person, r.share_est) for r in found] == [(later, "Lee", 1.0)]

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import io
 import zipfile
+from decimal import Decimal
 
 import pytest
 
 from cartonledger.functions.text import lenient_number
-from cartonledger.sources.xlsx import WorkbookError, iter_cells
+from cartonledger.sources.xlsx import WorkbookError, build_workbook, iter_cells
 
 USUAL = "http://schemas.openxmlformats.org/"
 NAMES = {"usual": (USUAL + "spreadsheetml/2006/main", USUAL + "officeDocument/2006/relationships"),
@@ -49,3 +50,11 @@ def test_extreme_exponents(spark):
     texts = ["1e-40000000", "1e40000000", "0e99999999999", "-5E-99999999999999", "12e1", "1e-3", "1e0000000002", "7"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(lenient_number("t").alias("n")).collect()
     assert [None if r.n is None else float(r.n) for r in rows] == [0, None, 0, 0, 120, 0.001, 100, 7]
+
+
+def test_exact_decimals_and_control_characters_read_back():
+    texts = ["a\r\nb", "bell\x07", "_x0041_ stays", "__x000D_", "plain_x", "\uffff"]
+    numbers = {Decimal("12345678901234.5678"): "12345678901234.5678", Decimal("1E+2"): "100",
+               Decimal("-0.0001"): "-0.0001"}
+    cells = list(iter_cells(build_workbook([("Bars", [[*texts, *numbers]])])))
+    assert [value for *_, value in cells] == [*texts, *numbers.values()]
