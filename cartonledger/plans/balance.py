@@ -119,9 +119,17 @@ def _part(df: DataFrame, **given) -> DataFrame:
     return df.select(*cols)
 
 
-def balance_with_positions(inputs: Inputs, model: forms.FormModel | None = None) -> DataFrame:
-    """The balance with the sheet's tab position as an extra column."""
+def balance_with_positions(inputs: Inputs, model: forms.FormModel | None = None,
+                           extra: DataFrame | None = None, sold: DataFrame | None = None) -> DataFrame:
+    """The balance with the sheet's tab position as an extra column.
+
+    ``extra`` and ``sold`` are summed from the inputs unless given.
+    """
     model = model or form_model(inputs)
+    if extra is None:
+        extra = additional_by_sku(inputs.additional, inputs.leaders)
+    if sold is None:
+        sold = cartons_sold(inputs.sales, inputs.roster, inputs.leaders, model.locations)
     keys = balance_keys(model)
     sku_sheets = keys.select("branch_id", "week", "sku", "sheet")
     zeros = _part(keys.join(model.leaders_by_location, "branch_id"),
@@ -130,10 +138,8 @@ def balance_with_positions(inputs: Inputs, model: forms.FormModel | None = None)
     facts = allocation_facts(model)
     alloc = _part(facts, sat=F.when(F.col("alloc_round") == "sat", F.col("qty")),
                   wed=F.when(F.col("alloc_round") == "wed", F.col("qty")))
-    extra = _part(additional_by_sku(inputs.additional, inputs.leaders)
-                  .join(sku_sheets, ["branch_id", "week", "sku"]), extra=F.col("qty"))
-    sold = _part(cartons_sold(inputs.sales, inputs.roster, inputs.leaders, model.locations)
-                 .join(sku_sheets, ["branch_id", "week", "sku"]), sold=F.col("sold"))
+    extra = _part(extra.join(sku_sheets, ["branch_id", "week", "sku"]), extra=F.col("qty"))
+    sold = _part(sold.join(sku_sheets, ["branch_id", "week", "sku"]), sold=F.col("sold"))
     summed = zeros.unionByName(alloc).unionByName(extra).unionByName(sold).groupBy(*KEY).agg(
         F.max("flavor").alias("flavor"), F.max("sheet_no").alias("sheet_no"),
         *[F.coalesce(F.sum(m), _zero()).cast(QTY_TYPE).alias(m) for m in MEASURES])

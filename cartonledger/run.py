@@ -17,12 +17,17 @@ from cartonledger.plans import approx as AP
 from cartonledger.plans import attribution as AT
 from cartonledger.plans import balance as B
 from cartonledger.plans import checks as C
+from cartonledger.plans import history as H
+from cartonledger.plans import intake as IN
 from cartonledger.plans import report as R
 from cartonledger.plans import summaries as SM
+from cartonledger.plans import transfers as TR
 from cartonledger.streaming import jobs as ST
 from cartonledger.session import fresh_path
+from cartonledger.sinks.tables import stage
+from cartonledger.sources import flat as FL
 from cartonledger.sources import xlsx as X
-from cartonledger.sources.tables import read_inputs
+from cartonledger.sources.tables import read_inputs, read_table
 
 
 def _model(spark: SparkSession, root: str):
@@ -109,7 +114,7 @@ def distinct_skus(spark: SparkSession, root: str) -> DataFrame:
 
 
 def form_validation(spark: SparkSession, root: str) -> DataFrame:
-    return C.form_validation(_model(spark, root)[1])
+    return stage(C.form_validation(_model(spark, root)[1]), "form-findings")
 
 
 def sku_on_many_sheets(spark: SparkSession, root: str) -> DataFrame:
@@ -181,7 +186,7 @@ def late_sales_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_quarantine(spark: SparkSession, root: str) -> DataFrame:
     inputs = read_inputs(spark, root)
-    return C.sales_quarantine(inputs.sales, inputs.roster, inputs.leaders)
+    return stage(C.sales_quarantine(inputs.sales, inputs.roster, inputs.leaders), "sales-quarantine")
 
 
 def unattributed_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -250,6 +255,18 @@ def balance_version_delta(spark: SparkSession, root: str) -> DataFrame:
     return C.balance_version_delta(read_inputs(spark, root), B.allocation_balance)
 
 
+def balance_history(spark: SparkSession, root: str) -> DataFrame:
+    """The balance as it stood after every form version on record."""
+    inputs = read_inputs(spark, root).with_form_files(read_table(spark, root, "form_archive"))
+    return H.balance_history(inputs.with_cells(read_table(spark, root, "form_archive_cells")))
+
+
+def transfer_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Cartons that leaders hand over to settle each other's oversold SKUs."""
+    inputs, model = _model(spark, root)
+    return TR.transfer_plan(B.allocation_balance(inputs, model), inputs.leaders)
+
+
 # ---------------------------------------------------------------- estimates
 
 def approx_distinct_skus(spark: SparkSession, root: str) -> DataFrame:
@@ -292,7 +309,7 @@ def workbook_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return X.ingest_rejects(read_inputs(spark, root).uploads)
+    return stage(X.ingest_rejects(read_inputs(spark, root).uploads), "ingest-rejects")
 
 
 def leader_report(spark: SparkSession, root: str) -> DataFrame:
@@ -311,6 +328,23 @@ def workbook_export(spark: SparkSession, root: str) -> DataFrame:
     return R.workbook_export(spark, read_inputs(spark, root), allow_rejects=True)
 
 
+def flat_workbook_load(spark: SparkSession, root: str) -> DataFrame:
+    """Additions, sales and rosters from uploaded workbooks, written as typed tables."""
+    path = fresh_path(spark, "flat-inputs")
+    FL.write_flat_tables(read_table(spark, root, "intake_workbooks"), path)
+    return FL.read_flat_tables(spark, path)
+
+
+def report_from_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """The leader report written from raw workbooks alone; unusable ones are skipped and listed."""
+    path = fresh_path(spark, "intake-report")
+    report = IN.report_from_workbooks(read_table(spark, root, "intake_workbooks"),
+                                      read_table(spark, root, "intake_leaders"), f"{path}/rejects",
+                                      allow_rejects=True)
+    R.report_write(report, f"{path}/report")
+    return R.read_report(spark, f"{path}/report")
+
+
 def cells_append_resume(spark: SparkSession, root: str) -> DataFrame:
     return R.cells_append_job(spark, read_inputs(spark, root))
 

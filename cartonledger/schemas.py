@@ -78,6 +78,17 @@ LEADERS = T.StructType([
     T.StructField("list_pos", T.IntegerType()),
 ])
 
+INTAKE_WORKBOOKS = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("branch_id", T.LongType()),
+    T.StructField("week", T.DateType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("version", T.IntegerType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("uploaded_at", T.TimestampNTZType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 INPUTS = {
     "form_files": FORM_FILES,
     "form_cells": FORM_CELLS,
@@ -86,6 +97,10 @@ INPUTS = {
     "sales_orders": SALES_ORDERS,
     "sales_roster": SALES_ROSTER,
     "leaders": LEADERS,
+    "form_archive": FORM_FILES,
+    "form_archive_cells": FORM_CELLS,
+    "intake_workbooks": INTAKE_WORKBOOKS,
+    "intake_leaders": LEADERS,
 }
 
 CELL_COLUMNS = [f.name for f in FORM_CELLS.fields]
