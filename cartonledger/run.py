@@ -17,6 +17,7 @@ from cartonledger.plans import approx as AP
 from cartonledger.plans import attribution as AT
 from cartonledger.plans import balance as B
 from cartonledger.plans import checks as C
+from cartonledger.plans import forecast as FC
 from cartonledger.plans import history as H
 from cartonledger.plans import intake as IN
 from cartonledger.plans import report as R
@@ -288,8 +289,12 @@ def salesperson_alias_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
-    inputs = read_inputs(spark, root)
-    return AP.demand_forecast(S.cartons_sold(inputs.sales, inputs.roster, inputs.leaders))
+    return FC.demand_forecast(stage(cartons_sold(spark, root), "cartons-sold"))
+
+
+def demand_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How far the demand forecast misses on weeks that it has not seen."""
+    return FC.forecast_backtest(stage(cartons_sold(spark, root), "cartons-sold"))
 
 
 def team_attribution_model(spark: SparkSession, root: str) -> DataFrame:

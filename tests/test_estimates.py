@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from cartonledger import run
-from cartonledger.plans import approx
+from cartonledger.plans import approx, forecast
 from cartonledger.plans import expected_sql as X
 from tests.builders import BRANCH, WEEK, make_inputs, sale
 
@@ -95,20 +95,20 @@ def test_top_salespeople_shares(spark, tables):
 
 def test_forecast_is_the_weighted_average_of_all_weeks(spark, tables):
     folder, con = tables
-    alpha = 0.5
     sold = con.execute(X.CARTONS_SOLD).fetchall()
+    got = {(r.branch_id, r.sku, r.leader, r.location): r
+           for r in run.demand_forecast(spark, folder).collect()}
+    alphas = {r.branch_id: r.alpha for r in got.values()}
     last, first = {}, {}
     for b, w, *_ in sold:
         last[b], first[b] = max(last.get(b, w), w), min(first.get(b, w), w)
-    norm = {b: sum((1 - alpha) ** k for k in range((last[b] - first[b]).days // 7 + 1)) for b in last}
+    norm = {b: sum((1 - alphas[b]) ** k for k in range((last[b] - first[b]).days // 7 + 1)) for b in last}
     expected = defaultdict(float)
     weeks = defaultdict(int)
     for b, w, sku, leader, loc, qty in sold:
         age = (last[b] - w).days // 7
-        expected[(b, sku, leader, loc)] += (1 - alpha) ** age * float(qty)
+        expected[(b, sku, leader, loc)] += (1 - alphas[b]) ** age * float(qty)
         weeks[(b, sku, leader, loc)] += 1
-    got = {(r.branch_id, r.sku, r.leader, r.location): r
-           for r in run.demand_forecast(spark, folder).collect()}
     assert set(got) == set(expected)
     for key, total in expected.items():
         r = got[key]
@@ -121,10 +121,35 @@ def test_forecast_of_one_week_and_of_an_old_sale(spark):
     rows = [(1, "2024-01-06", "A", 100), (2, "2024-01-06", "A", 8), (2, "2024-03-16", "B", 4)]
     sold = spark.createDataFrame(rows, "branch_id long, week string, sku string, sold int").selectExpr(
         "branch_id", "date(week) week", "sku", "'lena' leader", "'ca' location", "decimal(sold) sold")
-    got = {(r.branch_id, r.sku): float(r.forecast) for r in approx.demand_forecast(sold).collect()}
+    got = {(r.branch_id, r.sku): float(r.forecast) for r in forecast.demand_forecast(sold).collect()}
     assert got[1, "A"] == 100 and got.keys() == {(1, "A"), (2, "A"), (2, "B")} and got[2, "A"] > 0
 
 
+def test_backtest_forecasts_each_week_from_earlier_ones(spark):
+    """Made-up sales of two series over six weeks, one of them without any sales."""
+    amounts = {"A": {0: 10, 1: 40, 2: 10, 4: 10, 5: 40}, None: {1: 3, 4: 9}}
+    rows = [(BRANCH, WEEK + dt.timedelta(weeks=w), sku, "ann", "ca", n)
+            for sku, weeks in amounts.items() for w, n in weeks.items()]
+    sold = spark.createDataFrame(rows, "branch_id long, week date, sku string, leader string, location string, sold int")
+
+    def average(weeks, until, alpha):
+        parts = [((1 - alpha) ** (until - 1 - w), weeks.get(w, 0)) for w in range(until)]
+        return sum(a * b for a, b in parts) / sum(a for a, _ in parts)
+
+    expected, past = [], dict.fromkeys(forecast.ALPHAS, 0.0)
+    for week in (1, 2, 4, 5):
+        seen = [weeks for weeks in amounts.values() if min(weeks) <= week]
+        naive = sum(abs(s.get(week - 1, 0) - s.get(week, 0)) for s in seen)
+        missed = {a: sum(abs(average(s, week, a) - s.get(week, 0)) for s in seen) for a in past}
+        best = min(past, key=past.get)
+        expected.append((len(seen), naive / len(seen), missed[best] / len(seen)))
+        past = {a: past[a] + missed[a] for a in past}
+    got = forecast.forecast_backtest(sold).orderBy("week").collect()
+    assert [r.week for r in got] == [WEEK + dt.timedelta(weeks=w) for w in (1, 2, 4, 5)]
+    for row, right in zip(got, expected, strict=True):
+        assert tuple(row)[2:] == pytest.approx(right)
+
+
 def test_week_without_net_sales_has_no_shares(spark):
     later = WEEK + dt.timedelta(days=7)
     lines = [sale(1, "B001", "Mint", "Lee", "CA Main", "carton", 5),
