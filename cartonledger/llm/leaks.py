@@ -93,46 +93,68 @@ def latent_words(passages: DataFrame, weights: dict[bytes, float], rank: int) ->
 
 
 class PassageIndex:
-    """Latent vectors of all benchmark passages, searched in one matrix product."""
+    """Latent vectors of all benchmark passages, and the items' words as numbers."""
 
     def __init__(self, items: dict[int, bytes], weights: dict[bytes, float], latent: np.ndarray):
-        self.items = {item: words_of(data) for item, data in items.items()}
+        self.items = {item: words_of(data) for item, data in sorted(items.items())}
         self.answers = {item: answer_of(data) for item, data in items.items()}
         self.number = {word: i for i, word in enumerate(weights)}
-        self.squares = np.array([w * w for w in weights.values()])
-        self.vectors = latent * np.array(list(weights.values()), np.float32)[:, None]
-        # Words outside the benchmark count with its middle weight.
-        self.other = float(np.median(self.squares)) if len(self.squares) else 1.0
-        self.passages = [(item, words) for item, text in self.items.items() for _, words in passages_of(text)]
-        rows = [self.vectors[[self.number[w] for w in words]].sum(axis=0) for _, words in self.passages]
-        self.matrix = np.array(rows, np.float32)
-        self.matrix /= np.maximum(np.linalg.norm(self.matrix, axis=1, keepdims=True), 1e-9)
-
-    def near(self, words: list[bytes], cosine: float) -> dict[int, tuple[float, int]]:
+        # The last row stands for all words outside the benchmark.
+        self.vectors = np.zeros((len(weights) + 1, latent.shape[1]), np.float32)
+        self.vectors[:-1] = latent * np.array(list(weights.values()), np.float32)[:, None]
+        self.terms = [self.numbers(text) for text in self.items.values()]
+        self.sizes = np.array([len(terms) for terms in self.terms])
+        self.every_term = np.concatenate(self.terms)
+        self.offsets = np.cumsum(self.sizes) - self.sizes
+        self.passages = [self.directions(terms, [at for at, _ in passages_of(text)])
+                         for terms, text in zip(self.terms, self.items.values(), strict=True)]
+
+    def numbers(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter((self.number.get(w, len(self.number)) for w in words), np.int64, len(words))
+
+    def directions(self, terms: np.ndarray, starts: list[int]) -> np.ndarray:
+        """Latent vectors of the windows at ``starts``, of length one.
+
+        Both sides of a cosine are measured in the latent space: it keeps less of every
+        text's length the more items there are, but equal texts keep equal directions.
+        """
+        rows = np.array([self.vectors[terms[at:at + PASSAGE]].sum(axis=0) for at in starts])
+        return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+
+    def within_reach(self, terms: np.ndarray, starts: np.ndarray, share: float) -> dict[int, np.ndarray]:
+        """For every item, the windows with enough of its words around them to hold ``share`` of it."""
+        present = np.zeros(len(self.vectors), bool)
+        present[terms] = True
+        covered = np.add.reduceat(present[self.every_term], self.offsets, dtype=np.int64)
+        found = {}
+        for item in np.flatnonzero(covered / self.sizes >= share).tolist():
+            size, own = self.sizes[item], np.zeros(len(self.vectors), bool)
+            own[self.terms[item]] = True
+            count = np.concatenate(([0], np.cumsum(own[terms])))
+            around = count[np.minimum(starts + PASSAGE + size, len(terms))] - count[np.maximum(starts - size, 0)]
+            if len(windows := np.flatnonzero(around / size >= share)):
+                found[item] = windows
+        return found
+
+    def near(self, words: list[bytes], cosine: float, share: float) -> dict[int, tuple[float, int]]:
         """Items with a passage near a window of the text: best cosine and the window's start."""
-        terms = np.fromiter((self.number.get(w, -1) for w in words), np.int64, len(words))
-        known = np.concatenate(([0.0], np.cumsum(np.where(terms >= 0, self.squares[terms], 0))))
-        other = np.concatenate(([0], np.cumsum(terms < 0)))
+        terms = self.numbers(words)
         starts = np.arange(0, max(1, len(words) - PASSAGE + STEP), STEP)
-        ends = np.minimum(starts + PASSAGE, len(words))
-        inside = known[ends] - known[starts]
-        total = inside + self.other * (other[ends] - other[starts])
-        # A cosine cannot exceed the root of the benchmark words' share of the window.
-        hopeful = np.flatnonzero((inside >= cosine ** 2 * total) & (inside > 0))
-        if not len(hopeful):
+        reach = self.within_reach(terms, starts, share)
+        if not reach:
             return {}
-        rows = np.array([self.vectors[t[t >= 0]].sum(axis=0) for t in (terms[starts[i]:ends[i]] for i in hopeful)])
-        lengths = np.maximum(np.linalg.norm(rows, axis=1), np.sqrt(total[hopeful]).astype(np.float32))
-        found: dict[int, tuple[float, int]] = {}
-        for at, passage in zip(*np.nonzero((near := rows @ self.matrix.T / lengths[:, None]) >= cosine), strict=True):
-            item, value = self.passages[passage][0], float(near[at, passage])
-            if value > found.get(item, (0.0, 0))[0]:
-                found[item] = value, int(starts[hopeful[at]])
+        windows = np.unique(np.concatenate(list(reach.values())))
+        rows = self.directions(terms, starts[windows].tolist())
+        names, found = list(self.items), {}
+        for item, mine in reach.items():
+            values = (rows[np.searchsorted(windows, mine)] @ self.passages[item].T).max(axis=1)
+            if values.max() >= cosine:
+                found[names[item]] = float(values.max()), int(starts[mine[values.argmax()]])
         return found
 
     def leaks(self, words: list[bytes], cosine: float, share: float, answer_share: float):
         """Item, start, cosine and common share of every item the text holds."""
-        for item, (value, start) in sorted(self.near(words, cosine).items()):
+        for item, (value, start) in self.near(words, cosine, min(share, answer_share)).items():
             text, answer = self.items[item], self.answers[item]
             region = words[max(0, start - len(text)):start + PASSAGE + len(text)]
             common = common_subsequence(text, region) / len(text)

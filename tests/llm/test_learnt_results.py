@@ -34,6 +34,14 @@ def test_leaks_verbatim_and_reworded(spark):
     assert find_leaks(documents(spark, texts), benchmark.limit(0)).collect() == []
 
 
+def test_leaks_verbatim_with_thousands_of_items(spark):
+    items = [prose(i, 12 + i % 40, vocabulary=100_000) for i in range(3000)]
+    texts = [f"{prose(5000 + i, 61 + i % 8, 100_000)} {items[i]} {prose(6000 + i, 50, 100_000)}" for i in range(0, 3000, 30)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(documents(spark, texts), benchmark, rank=64).collect()}
+    assert found >= {(i, 30 * i) for i in range(100)}
+
+
 def test_common_subsequence_against_table():
     draw = random.Random(4)
     for _ in range(50):
