@@ -136,8 +136,8 @@ class PassageIndex:
                 found[item] = windows
         return found
 
-    def near(self, words: list[bytes], cosine: float, share: float) -> dict[int, tuple[float, int]]:
-        """Items with a passage near a window of the text: best cosine and the window's start."""
+    def near(self, words: list[bytes], cosine: float, share: float) -> dict[int, list[tuple[float, int]]]:
+        """Items with a passage near windows of the text: cosine and start of each, nearest first."""
         terms = self.numbers(words)
         starts = np.arange(0, max(1, len(words) - PASSAGE + STEP), STEP)
         reach = self.within_reach(terms, starts, share)
@@ -148,19 +148,26 @@ class PassageIndex:
         names, found = list(self.items), {}
         for item, mine in reach.items():
             values = (rows[np.searchsorted(windows, mine)] @ self.passages[item].T).max(axis=1)
-            if values.max() >= cosine:
-                found[names[item]] = float(values.max()), int(starts[mine[values.argmax()]])
+            order = np.argsort(-values, kind="stable")[:np.count_nonzero(values >= cosine)]
+            if len(order):
+                found[names[item]] = list(zip(values[order].tolist(), starts[mine[order]].tolist(), strict=True))
         return found
 
     def leaks(self, words: list[bytes], cosine: float, share: float, answer_share: float):
-        """Item, start, cosine and common share of every item the text holds."""
-        for item, (value, start) in self.near(words, cosine, min(share, answer_share)).items():
+        """Item, start, cosine and common share of every item the text holds.
+
+        A text may quote a part of an item in one place and hold all of it in another, so
+        the near windows are checked until one has the item around it.
+        """
+        for item, windows in self.near(words, cosine, min(share, answer_share)).items():
             text, answer = self.items[item], self.answers[item]
-            region = words[max(0, start - len(text)):start + PASSAGE + len(text)]
-            common = common_subsequence(text, region) / len(text)
-            answered = len(answer) < len(text) and common_subsequence(answer, region) >= share * len(answer)
-            if common >= share or common >= answer_share and answered:
-                yield item, start, value, common
+            for value, start in windows:
+                region = words[max(0, start - len(text)):start + PASSAGE + len(text)]
+                common = common_subsequence(text, region) / len(text)
+                answered = len(answer) < len(text) and common_subsequence(answer, region) >= share * len(answer)
+                if common >= share or common >= answer_share and answered:
+                    yield item, start, value, common
+                    break
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, cosine: float = 0.45, share: float = 0.8,

@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
+
 from cartonledger.llm.html_extraction import default_model, extract_main_text, label, training_pages
 from cartonledger.llm.identifiers import identifiers, redact
 from cartonledger.llm.language import identify_languages, prototypes
-from cartonledger.llm.leaks import common_subsequence, find_leaks
+from cartonledger.llm.leaks import PassageIndex, common_subsequence, find_leaks
 from cartonledger.llm.licences import scan_licences
 from cartonledger.llm.quality import judge_quality
 from cartonledger.llm.urls import Rules, judge_urls, split_url
@@ -42,6 +44,16 @@ def test_leaks_verbatim_with_thousands_of_items(spark):
     assert found >= {(i, 30 * i) for i in range(100)}
 
 
+def test_leak_behind_a_nearer_part_of_it():
+    item = [b"w%d" % i for i in range(64)]
+    other = [b"x%d" % i for i in range(600)]
+    # The part starts with a window, the whole item between two; other words of the item surround the part.
+    text = [*item[:32], *item[:20] * 2, *other[:304], *other[:4], *item, *other]
+    index = PassageIndex({7: b" ".join(item)}, dict.fromkeys(item, 1.0), np.eye(64, dtype=np.float32))
+    assert index.near(text, 0.45, 0.65)[7][0][1] < 72
+    assert [(found, common) for found, _, _, common in index.leaks(text, 0.45, 0.8, 0.65)] == [(7, 1.0)]
+
+
 def test_common_subsequence_against_table():
     draw = random.Random(4)
     for _ in range(50):
