@@ -36,12 +36,17 @@ def test_leaks_verbatim_and_reworded(spark):
     assert find_leaks(documents(spark, texts), benchmark.limit(0)).collect() == []
 
 
-def test_leaks_verbatim_with_thousands_of_items(spark):
-    items = [prose(i, 12 + i % 40, vocabulary=100_000) for i in range(3000)]
-    texts = [f"{prose(5000 + i, 61 + i % 8, 100_000)} {items[i]} {prose(6000 + i, 50, 100_000)}" for i in range(0, 3000, 30)]
-    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
-    found = {(r.doc_id, r.item_id) for r in find_leaks(documents(spark, texts), benchmark, rank=64).collect()}
-    assert found >= {(i, 30 * i) for i in range(100)}
+def test_leaks_verbatim_with_thousands_of_items():
+    items = {i: prose(i, 12 + i % 40, vocabulary=100_000).encode() for i in range(3000)}
+    number = {word: i for i, word in enumerate(sorted({w for data in items.values() for w in data.split()}))}
+    passages = np.zeros((len(items), len(number)))
+    for i, data in items.items():
+        np.add.at(passages[i], [number[w] for w in data.split()], 1)
+    latent = np.linalg.eigh(passages.T @ passages)[1][:, -64:].astype(np.float32)
+    index = PassageIndex(items, dict.fromkeys(number, 1.0), latent)
+    for i in range(0, 3000, 30):
+        text = f"{prose(5000 + i, 61 + i % 8, 100_000)} {items[i].decode()} {prose(6000 + i, 50, 100_000)}"
+        assert i in {leak[0] for leak in index.leaks(text.encode().split(), 0.45, 0.8, 0.65)}
 
 
 def test_leak_behind_a_nearer_part_of_it():
