@@ -1,9 +1,9 @@
 """Licence notices in documents, through a positional index of their rare words.
 
 The index lists, for every word of the known notices, the notices and positions it has.
-A document is looked up by the rarest notice words it contains (by inverse document
-frequency over the whole corpus); occurrences that agree on where a notice would start
-point to it, and its mandatory key phrase must stand there.
+A notice is looked up by its rarest words (by inverse document frequency over the whole
+corpus): so many that one of them stands in place wherever enough of the notice does.  Each
+occurrence tells where the notice would start, and its mandatory key phrase must stand there.
 """
 
 from __future__ import annotations
@@ -45,8 +45,7 @@ NOTICES = [
     ("cc0", "cc0", "dedicated to the public domain under cc0 1 0"),
     ("proprietary", "all rights reserved", "copyright all rights reserved"),
 ]
-RARE_WORDS = 8
-# Share of a notice's rare words (by weight) that must stand in place around its key phrase.
+# Share of a notice's words (by weight) that must stand in place around its key phrase.
 MIN_SHARE = 0.5
 
 
@@ -66,28 +65,37 @@ class NoticeIndex:
     def __init__(self, frequencies: dict[bytes, int], documents: int, notices=None):
         self.notices = [(label, key.encode().split(), text.encode().split())
                         for label, key, text in notices or NOTICES]
+        self.weights = {w: math.log((1 + documents) / (1 + frequencies.get(w, 0))) + 1e-6
+                        for _, _, words in self.notices for w in words}
         self.postings = defaultdict(list)
         for number, (_, _, words) in enumerate(self.notices):
+            rare = self.rarest(set(words))
             for position, word in enumerate(words):
-                self.postings[word].append((number, position))
-        self.weights = {w: math.log((1 + documents) / (1 + frequencies.get(w, 0))) + 1e-6 for w in self.postings}
+                if word in rare:
+                    self.postings[word].append((number, position))
+
+    def rarest(self, words: set[bytes]) -> set[bytes]:
+        """The rarest words, until the others weigh less than ``MIN_SHARE`` of all."""
+        rest = whole = sum(self.weights[w] for w in words)
+        rare = set()
+        for word in sorted(words, key=lambda w: (-self.weights[w], w)):
+            if rest < (MIN_SHARE - 1e-9) * whole:
+                break
+            rare.add(word)
+            rest -= self.weights[word]
+        return rare
 
     def match(self, words: list[bytes]) -> dict[str, float]:
         """Best share in place of every label whose notice the words contain."""
-        present = self.postings.keys() & set(words)
-        rare = set(sorted(present, key=lambda w: (-self.weights[w], w))[:RARE_WORDS])
-        votes = defaultdict(set)
-        for at, word in enumerate(words):
-            if word in rare:
-                for number, position in self.postings[word]:
-                    votes[number, at - position].add(word)
+        starts = {(number, at - position) for at, word in enumerate(words) if word in self.postings
+                  for number, position in self.postings[word]}
         found = {}
-        for (number, start), agreeing in votes.items():
+        for number, start in starts:
             label, key, text = self.notices[number]
-            if len(agreeing) < min(2, len(text)):
+            in_place = {w for i, w in enumerate(text) if 0 <= start + i < len(words) and words[start + i] == w}
+            if len(in_place) < min(2, len(text)):
                 continue
             whole = sum(self.weights[w] for w in set(text))
-            in_place = {w for i, w in enumerate(text) if 0 <= start + i < len(words) and words[start + i] == w}
             share = sum(self.weights[w] for w in in_place) / whole
             begin = max(0, start)
             if share >= MIN_SHARE and places(words[begin:start + len(text) + len(key)], key):

@@ -11,7 +11,7 @@ from cartonledger.llm.html_extraction import default_model, extract_main_text, l
 from cartonledger.llm.identifiers import identifiers, redact
 from cartonledger.llm.language import identify_languages, prototypes
 from cartonledger.llm.leaks import PassageIndex, common_subsequence, find_leaks
-from cartonledger.llm.licences import scan_licences
+from cartonledger.llm.licences import NOTICES, NoticeIndex, scan_licences
 from cartonledger.llm.quality import judge_quality
 from cartonledger.llm.urls import Rules, judge_urls, split_url
 from tests.llm.samples import ODD_TEXTS, documents, odd, prose
@@ -145,6 +145,13 @@ def test_disguised_identifiers_map_back():
     assert redact("a@b.cc and +1 (415) 555-2671.") == "<email> and <phone>." and redact(None) is None
 
 
+def test_every_notice_of_a_long_list():
+    # A made-up list of third-party notices.
+    text = " and ".join(f"part{i} {notice}" for i, (_, _, notice) in enumerate(NOTICES))
+    common = {b"the": 900, b"to": 900, b"and": 900, b"of": 900, b"under": 300, b"license": 40, b"public": 90}
+    assert NoticeIndex(common, 1000).match(text.encode().split()).keys() == {label for label, _, _ in NOTICES}
+
+
 @odd
 def test_licence_notices(spark, texts):
     texts = texts and [*texts, f"{prose(1, 30)} Permission is hereby granted, free of charge, to any person obtaining a copy "
