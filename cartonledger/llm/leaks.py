@@ -137,7 +137,11 @@ class PassageIndex:
         return found
 
     def near(self, words: list[bytes], cosine: float, share: float) -> dict[int, list[tuple[float, int]]]:
-        """Items with a passage near windows of the text: cosine and start of each, nearest first."""
+        """Items with a passage near windows of the text: cosine and start of each, nearest first.
+
+        A latent space of fixed size blurs short items among many, so word-for-word copies are
+        found by their words alone.
+        """
         terms = self.numbers(words)
         starts = np.arange(0, max(1, len(words) - PASSAGE + STEP), STEP)
         reach = self.within_reach(terms, starts, share)
@@ -146,7 +150,12 @@ class PassageIndex:
         windows = np.unique(np.concatenate(list(reach.values())))
         rows = self.directions(terms, starts[windows].tolist())
         names, found = list(self.items), {}
+        whole = b" ".join([b"", *words, b""])
         for item, mine in reach.items():
+            at = whole.find(b" ".join([b"", *self.items[names[item]], b""]))
+            if at >= 0:
+                found[names[item]] = [(1.0, whole.count(b" ", 0, at))]
+                continue
             values = (rows[np.searchsorted(windows, mine)] @ self.passages[item].T).max(axis=1)
             order = np.argsort(-values, kind="stable")[:np.count_nonzero(values >= cosine)]
             if len(order):

@@ -53,10 +53,10 @@ def test_leak_behind_a_nearer_part_of_it():
     item = [b"w%d" % i for i in range(64)]
     other = [b"x%d" % i for i in range(600)]
     # The part starts with a window, the whole item between two; other words of the item surround the part.
-    text = [*item[:32], *item[:20] * 2, *other[:304], *other[:4], *item, *other]
+    text = [*item[:32], *item[:20] * 2, *other[:304], *other[:4], *item[:40], b"changed", *item[41:], *other]
     index = PassageIndex({7: b" ".join(item)}, dict.fromkeys(item, 1.0), np.eye(64, dtype=np.float32))
     assert index.near(text, 0.45, 0.65)[7][0][1] < 72
-    assert [(found, common) for found, _, _, common in index.leaks(text, 0.45, 0.8, 0.65)] == [(7, 1.0)]
+    assert [(found, common) for found, _, _, common in index.leaks(text, 0.45, 0.8, 0.65)] == [(7, 63 / 64)]
 
 
 def test_common_subsequence_against_table():
