@@ -3,7 +3,8 @@
 Ordinary prose of a language spends a steady number of characters per token and
 spreads its tokens with a steady entropy for its length.  Symbol junk, shouting,
 word salad and repetition leave these bands, which are learnt per language (or per
-script where no language is given) from the quartiles of all documents.
+script where no language is given) and length from the quartiles of all documents.
+Groups too small for a band of their own take one from a wider group.
 """
 
 from __future__ import annotations
@@ -91,7 +92,7 @@ def measure(documents: DataFrame, vocabulary_path: str) -> DataFrame:
                 shares = counts[counts > 0] / total
                 rows.append((len(parts), chars, len(data) - len(data.translate(None, SYMBOLS)),
                              len(lines) - len(set(lines)), repeated_words(parts),
-                             -1 if lang is not None else script_of(data), chars / total,
+                             script_of(data), chars / total,
                              float(counts[BYTE_PIECES].sum()) / total,
                              float(-(shares * np.log2(shares)).sum())))
             return [ids, langs, *keys, *zip(*rows, strict=True)]
@@ -104,6 +105,29 @@ def measure(documents: DataFrame, vocabulary_path: str) -> DataFrame:
     return map_batches(rows, start, f"doc_id long, lang string, row_doc long, row_text long, {MEASURES}")
 
 
+def quality_bands(good: DataFrame, min_group: int) -> DataFrame:
+    """Quartiles of the measures for every ``band_group``.
+
+    They come from the first that has ``min_group`` documents: the group, the group with the
+    next shorter and longer ones, the whole language.  Failing these, all documents of the
+    script count, however few: other scripts take other numbers of characters per token.
+    """
+    def name(kind: str, *parts):
+        return F.concat_ws("/", F.lit(kind), *parts)
+
+    own, near = name("length", "family", "length"), [name("lengths", "family", F.col("length") + d) for d in (0, -1, 1)]
+    family, script = name("family", "family"), name("script", "script")
+    names = [f"{c}_quartiles" for c in ("chars_per_token", "entropy", "fallback_share")]
+    quartiles = [F.percentile_approx(n.removesuffix("_quartiles"), [0.25, 0.5, 0.75], 10_000).alias(n) for n in names]
+    bands = (good.withColumn("band", F.explode(F.array(own, *near, family, script))).groupBy("band")
+             .agg(F.count("*").alias("group_size"), *quartiles)
+             .where((F.col("group_size") >= min_group) | F.col("band").startswith("script/")))
+    choices = (good.select("band_group", "family", "length", "script").distinct()
+               .select("band_group", F.posexplode(F.array(own, near[0], family, script)).alias("place", "band")))
+    return (choices.join(bands, "band").groupBy("band_group")
+            .agg(F.min_by(F.struct(*names), "place").alias("chosen")).select("band_group", "chosen.*"))
+
+
 def judge_quality(documents: DataFrame, vocabulary_path: str, min_words: int = 20,
                   max_repeat_percent: int = 30, char_width: float = 6, entropy_width: float = 5,
                   fallback_excess: float = 0.25, min_group: int = 50) -> DataFrame:
@@ -114,19 +138,17 @@ def judge_quality(documents: DataFrame, vocabulary_path: str, min_words: int = 2
     further from the median of its group than ``char_width`` or ``entropy_width`` half
     interquartile ranges on the low side, or its byte-fallback share exceeds the median
     by ``fallback_excess``.  Groups are language (or script) and power of two of the
-    length; those with under ``min_group`` documents reject nothing.  A null or empty
-    text has no words and fails; repeated rows are judged alike; an empty table gives
+    length; those with under ``min_group`` documents are judged by a wider group.  A null
+    or empty text has no words and fails; repeated rows are judged alike; an empty table gives
     no rows; other columns are ignored.
     """
     measured = stage(measure(documents, vocabulary_path), "quality-measures").withColumns({
         "base_failed": (F.col("n_words") < min_words)
         | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")),
-        "band_group": F.concat_ws("/", F.coalesce("lang", F.concat(F.lit("script "), F.col("script"))),
-                                  F.floor(F.log2(F.greatest("n_words", F.lit(1)))).cast("string"))})
-    quartiles = [F.percentile_approx(c, [0.25, 0.5, 0.75], 10_000).alias(f"{c}_quartiles")
-                 for c in ("chars_per_token", "entropy", "fallback_share")]
-    bands = (measured.where(~F.col("base_failed")).groupBy("band_group")
-             .agg(F.count("*").alias("group_size"), *quartiles).where(F.col("group_size") >= min_group))
+        "family": F.coalesce("lang", F.concat(F.lit("script "), F.col("script"))),
+        "length": F.floor(F.log2(F.greatest("n_words", F.lit(1))))}).withColumn(
+        "band_group", F.concat_ws("/", "family", "length", "script"))
+    bands = quality_bands(measured.where(~F.col("base_failed")), min_group)
 
     def too_low(name: str, width: float):
         q = F.col(f"{name}_quartiles")

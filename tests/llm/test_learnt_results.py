@@ -98,6 +98,15 @@ def test_quality_rejects_symbol_junk_only(spark):
     assert sum(kept[i] for i in range(300)) >= 297
 
 
+def test_quality_rejects_symbol_junk_of_small_groups(spark):
+    texts = [prose(i, 130) for i in range(60)]
+    texts += [" ".join(w + "%$#"[i % 3] * 3 for i, w in enumerate(prose(1000 + n, (130, 600)[n % 2]).split())) for n in range(4)]
+    texts += [prose(2000, 130), prose(2001, 600)]
+    rows = judge_quality(documents(spark, texts, {60: "rare", 62: "rare", 64: "rare"}), vocabulary("piece_bpe_32k.model")).collect()
+    kept = {r.doc_id: r.kept for r in rows}
+    assert [kept[i] for i in range(60, 66)] == [False] * 4 + [True] * 2
+
+
 def test_urls_by_rule_and_model(spark):
     rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block"}
     known = Rules(rules)
