@@ -44,6 +44,8 @@ SPELLED = {word: str(digit) for words in (
     "zéro un deux trois quatre cinq six sept huit neuf",
     "cero uno dos tres cuatro cinco seis siete ocho nueve") for digit, word in enumerate(words.split())}
 SPELLED |= {"oh": "0"}
+# Letters that match i and s when case is ignored, but stay themselves in lower case.
+PLAIN_CASE = str.maketrans("İıſ", "iis")
 DIGIT_WORD = "(?:" + "|".join(sorted(SPELLED, key=len, reverse=True)) + ")"
 DIGIT_RUN = re.compile(rf"(?:\bplus[ -]+|\+[ ]?)?\b{DIGIT_WORD}(?:[ ,-]{{1,2}}{DIGIT_WORD})++\b", re.I)
 MIN_SPELLED = 4
@@ -129,14 +131,14 @@ def spelled_pieces(text: str) -> Iterator[tuple[int, int, str]]:
         words = re.findall(DIGIT_WORD, run[0], re.I)
         if len(words) >= MIN_SPELLED:
             plus = "+" if run[0][:1] == "+" or run[0][:4].lower() == "plus" else ""
-            yield *run.span(), plus + "".join(SPELLED[w.lower()] for w in words)
+            yield *run.span(), plus + "".join(SPELLED[w.translate(PLAIN_CASE).lower()] for w in words)
 
 
 def email_pieces(text: str) -> Iterator[tuple[int, int, str]]:
     for found in DISGUISED_EMAIL.finditer(text):
         marks = list(SEPARATOR.finditer(text, *found.span()))
-        # "look at example.com" is no address: a bare word for @ needs a disguised dot too.
-        bare = any(m["at"] and m["at"].strip().isalpha() for m in marks)
+        # "look at example.com" is no address: a bare "at" needs a disguised dot too.
+        bare = any(m["at"] and m["at"].strip().lower() == "at" for m in marks)
         if not bare or any(m["dot"] for m in marks):
             yield from ((*m.span(), "@" if m["at"] else ".") for m in marks)
 
@@ -144,11 +146,10 @@ def email_pieces(text: str) -> Iterator[tuple[int, int, str]]:
 def disguised_identifiers(text: str) -> list[tuple[str, int, int]]:
     """Identifiers that only show in the normalised text, as spans of the source."""
     folded = text if text.isascii() or not FOLDED.search(text) else text.translate(FOLDS)
-    words = set(folded.lower().split())
-    pieces = list(spelled_pieces(folded)) if len(words & SPELLED.keys()) > 1 else []
+    pieces = list(spelled_pieces(folded))
     phones = [("phone", start, end) for start, end, digits in pieces
               if digits.isdigit() and SPELLED_PHONE[0] <= len(digits) <= SPELLED_PHONE[1]]
-    if words & MARK_WORDS or BRACKETED.search(folded):
+    if not MARK_WORDS.isdisjoint(folded.lower().split()) or BRACKETED.search(folded):
         spelled = list(pieces)
         pieces += [p for p in email_pieces(folded) if not any(s < p[1] and p[0] < e for s, e, _ in spelled)]
     if not pieces and folded is text:

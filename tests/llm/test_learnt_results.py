@@ -149,6 +149,10 @@ def test_disguised_identifiers_map_back():
     for text, (kind, source) in cases.items():
         plain, more = identifiers(text)
         assert [(k, text[s:e]) for k, s, e in plain + more] == [(kind, source)], text
+    number = "five{0}five{0}five{0}one{0}two{0}three{0}four{0}five{0}six{0}seven"
+    assert [redact(f"call {number.format(sign)}.") for sign in (", ", ",", "-", " ")] == ["call <phone>."] * 4
+    assert redact("call " + "-".join(["five"] * 10)) == redact("call " + "FİVE fıve " * 5).strip() == "call <phone>"
+    assert redact("a juan arroba correo.es") == "a <email>"
     for text in ("look at example.com dot", "one two three go", "слово и дело", "meet at noon (dot)"):
         assert identifiers(text) == ([], [])
     assert redact("a@b.cc and +1 (415) 555-2671.") == "<email> and <phone>." and redact(None) is None
