@@ -14,9 +14,12 @@ BLOCK_TAGS = frozenset(
 SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
             "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 INSIDE_PARAGRAPH = frozenset({"button", "label", "select", "option", "textarea"})
+# Any other tag, and any text, ends an open head.
+HEAD_TAGS = frozenset("head title base basefont bgsound link meta noframes html".split())
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
     r"|<(?P<raw>script|style|noscript|template|svg|iframe|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^<>\"']++|\"[^\"<]*+\"|'[^'<]*+')*+)>"
     r"|<[!?/a-z][^<>]*>", re.S | re.I)
@@ -53,10 +56,14 @@ def blocks(html: str) -> list[Block]:
 
     for token in TOKEN.finditer(html):
         if token.start() > at:
+            if stack and stack[-1][0] == "head" and not html[at:token.start()].isspace():
+                close("head")
             pieces.append(html[at:token.start()])
             linked += in_link * (token.start() - at)
         at = token.end()
         tag = (token["tag"] or "").lower()
+        if tag and not token["end"] and tag not in HEAD_TAGS and stack and stack[-1][0] == "head":
+            close("head")
         if tag == "a":
             in_link = not token["end"]
         elif tag == "br":

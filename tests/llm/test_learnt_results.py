@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 
+from cartonledger.llm.html_blocks import blocks
 from cartonledger.llm.html_extraction import default_model, extract_main_text, label, training_pages
 from cartonledger.llm.identifiers import identifiers, redact
 from cartonledger.llm.language import identify_languages, prototypes
@@ -140,6 +141,15 @@ def test_main_text_of_pages(spark):
     assert extract_main_text(rows.limit(0)).collect() == []
 
 
+def test_blocks_after_empty_drawings_and_open_heads():
+    cases = {'<body><svg class="a>b"/><p>One<svg viewBox="0 0 1 1"><path/>no</svg> two<svg/> three<p>Four': ["One two three", "Four"],
+             "<html><head><title>A <b>title</b></title><meta charset=utf-8><p>One<div>Two</div>": ["One", "Two"],
+             "<head>\n<title>T</title>\nBare text<p>Two": ["Bare text", "Two"],
+             "<head><title>T</title></head><body>One": ["One"]}
+    for html, texts in cases.items():
+        assert [block.text for block in blocks(html)] == texts, html
+
+
 def test_disguised_identifiers_map_back():
     # Made-up addresses and numbers.
     cases = {"mail john [at] example [dot] com now": ("email", "john [at] example [dot] com"),
