@@ -12,18 +12,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartonledger.llm.fill_in_middle import fill_in_middle, restored_text
 from cartonledger.llm.html_extraction import extract_main_text
 from cartonledger.llm.identifiers import KINDS, find_identifiers
 from cartonledger.llm.language import identify_languages, prototypes
 from cartonledger.llm.leaks import find_leaks
 from cartonledger.llm.licences import scan_licences
+from cartonledger.llm.manifest import prove_documents
 from cartonledger.llm.near_copies import group_near_copies
 from cartonledger.llm.packing import pack_documents
 from cartonledger.llm.quality import judge_quality
 from cartonledger.llm.repeats import remove_repeats
+from cartonledger.llm.token_counts import count_tokens
 from cartonledger.llm.urls import judge_urls
 
 WORD_VOCABULARY, PIECE_VOCABULARY = "word_bpe_49k.json", "piece_bpe_32k.model"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 # Site sections to keep or leave out, whatever the model says of the host.
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
@@ -101,3 +105,23 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     documents = table(spark, folder, "documents")
     found = identify_languages(documents, prototypes(documents.where(~held_out())))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle example of every document by lines, as digests, with the text rebuilt from it."""
+    made = fill_in_middle(table(spark, folder, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored_text(), 256).alias("restored_sha256"))
+
+
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, and whether they are more than 1024."""
+    return count_tokens(table(spark, folder, "documents"), vocabulary(BYTE_VOCABULARY))
+
+
+def tamper_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest proof of every document; a seventh of them are presented with a wrong length, to be caught."""
+    picked = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    length = F.col("n_chars").cast("long")
+    return prove_documents(table(spark, folder, "documents"),
+                           {"n_chars": F.when(picked, length + 1).otherwise(length)})
