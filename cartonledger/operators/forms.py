@@ -313,7 +313,10 @@ def template_complete(model: FormModel) -> DataFrame:
 
 def _paired_names(form_files: DataFrame, cells: DataFrame,
                   bounds: tuple[int, int] = SHEET_RANGE) -> DataFrame:
-    """Non-null header names of both rounds of sheets paired in both rounds."""
+    """Non-null header names of both rounds of sheets paired in both rounds.
+
+    A name stands once per sheet, at its first column: a typed ``ann.1`` may equal a numbered one.
+    """
     pairs = (FormModel(form_files, cells, None, bounds=bounds).pairing
              .where(F.col("wed_file_id").isNotNull()))
     sat = pairs.select("branch_id", "week", "sheet", F.col("sat_file_id").alias("file_id"),
@@ -322,7 +325,8 @@ def _paired_names(form_files: DataFrame, cells: DataFrame,
                        F.lit("wed").alias("alloc_round"))
     heads = header_dedupe(cells.where(F.col("row_no") == HEADER_ROW)).where(
         F.col("name").isNotNull())
-    return heads.join(sat.unionByName(wed), ["file_id", "sheet"])
+    return (heads.join(sat.unionByName(wed), ["file_id", "sheet"])
+            .groupBy("branch_id", "week", "sheet", "alloc_round", "name").agg(F.min("col_no").alias("col_no")))
 
 
 def column_diff(form_files: DataFrame, cells: DataFrame,

@@ -116,14 +116,14 @@ def with_counted_units(sales: DataFrame, bars_per_carton: int = BARS_PER_CARTON)
     """Add ``unit`` and ``amount``: box lines restated in cartons.
 
     Where the unit is exactly ``box`` the unit becomes ``carton`` and the
-    amount the rounded cartons (null without pack size or quantity); other
+    amount the rounded cartons (null without pack size or quantity, or beyond the type); other
     lines keep unit and quantity.  Applying it again changes nothing.
     """
     is_box = F.col("usage_unit") == "box"
     cartons = box_to_carton(pack_size("item_name"), "quantity", bars_per_carton)
     return sales.withColumns({
         "unit": F.when(is_box, F.lit("carton")).otherwise(F.col("usage_unit")),
-        "amount": F.when(is_box, cartons.cast(QTY_TYPE))
+        "amount": F.when(is_box, cartons.try_cast(QTY_TYPE))
         .otherwise(F.col("quantity").try_cast(QTY_TYPE)),
     })
 

@@ -677,6 +677,59 @@ WHERE o.total IS DISTINCT FROM n.total"""
 BALANCE_VERSION_DELTA = _version_delta("sat") + "\nUNION ALL\n" + _version_delta("wed")
 
 
+LEADER_HEADER_REPAIR = r"""
+WITH files AS (SELECT DISTINCT file_id, branch_id FROM district_files),
+listed AS (SELECT DISTINCT branch_id, leader FROM district_leaders WHERE leader IS NOT NULL),
+heads AS (SELECT c.file_id, c.sheet, c.col_no, f.branch_id, lower(c.value) AS header,
+                 regexp_extract(lower(c.value), '^\pL+') AS word
+          FROM district_cells c JOIN files f USING (file_id) WHERE c.row_no = 2 AND c.value IS NOT NULL)
+SELECT h.file_id, h.sheet, h.col_no, h.branch_id, h.header, min(l.leader) AS leader,
+       min(l.leader) || substr(h.header, length(h.word) + 1) AS repaired
+FROM heads h JOIN listed l ON l.branch_id = h.branch_id AND damerau_levenshtein(h.word, lower(l.leader)) = 1
+WHERE h.word <> '' AND h.header NOT IN ('sku', 'flavor', 'type')
+  AND NOT EXISTS (SELECT 1 FROM listed o WHERE o.branch_id = h.branch_id AND starts_with(h.header, lower(o.leader)))
+GROUP BY h.file_id, h.sheet, h.col_no, h.branch_id, h.header, h.word HAVING count(*) = 1"""
+
+
+def _of_district(parts: str) -> str:
+    """Statement parts over the usual tables, applied to the district's with repaired headers."""
+    return (parts.replace("form_cells", "fixed_cells").replace("form_files", "district_files")
+            .replace("FROM leaders", "FROM district_leaders"))
+
+
+QUANTITY_SLIPS = _with(f"repairs AS ({LEADER_HEADER_REPAIR})", """
+fixed_cells AS (SELECT c.* REPLACE (coalesce(r.repaired, c.value) AS value) FROM district_cells c
+                LEFT JOIN repairs r ON c.row_no = 2 AND r.file_id = c.file_id AND r.sheet = c.sheet
+                     AND r.col_no = c.col_no)""", _of_district(CURRENT_FILES), _of_district(HEADERS), """
+amounts AS (
+  SELECT DISTINCT k.file_id, k.sheet, k.row_no, c.col_no, k.branch_id, k.week, k.alloc_round, k.sku, o.name,
+         """ + lenient("c.value") + """ AS amount
+  FROM kept k
+  JOIN fixed_cells c ON c.file_id = k.file_id AND c.sheet = k.sheet AND c.row_no = k.row_no
+  JOIN own o ON o.file_id = c.file_id AND o.sheet = c.sheet AND o.col_no = c.col_no),
+usual AS (
+  SELECT *, count(*) OVER series AS n, median(CAST(amount AS DOUBLE)) OVER series AS usual
+  FROM amounts WHERE amount > 0 WINDOW series AS (PARTITION BY branch_id, alloc_round, sheet, sku, name)),
+expected AS (
+  SELECT *, usual * median(amount / usual) OVER (PARTITION BY branch_id, alloc_round, sheet, sku, week) AS expected
+  FROM usual)""") + """
+SELECT file_id, sheet, row_no, col_no, branch_id, week, alloc_round, sku, name, amount, expected,
+       CASE WHEN amount > expected THEN 'high' ELSE 'low' END AS slip
+FROM expected WHERE n >= 5 AND (amount > expected * sqrt(10) OR amount < expected / sqrt(10))"""
+
+RETURNS_TO_SALES = """
+WITH lines AS (SELECT DISTINCT order_no, line_no, branch_id, week, order_ts, customer, sku, quantity, sales_person
+               FROM district_sales)
+SELECT r.order_no, r.line_no, r.branch_id, r.week, r.quantity, s.order_no AS sale_order_no,
+       s.line_no AS sale_line_no, s.week AS sale_week, s.sales_person AS sale_person,
+       date_diff('second', s.order_ts, r.order_ts) // 86400 AS days
+FROM lines r LEFT JOIN lines s ON s.quantity > 0 AND s.branch_id = r.branch_id AND s.customer = r.customer
+     AND s.sku = r.sku AND s.order_ts < r.order_ts
+WHERE r.quantity < 0
+QUALIFY row_number() OVER (PARTITION BY r.order_no, r.line_no
+                           ORDER BY s.order_ts DESC, s.order_no DESC, s.line_no DESC) = 1"""
+
+
 BY_QUERY = {
     "allocation_balance": ALLOCATION_BALANCE,
     "cartons_sold": CARTONS_SOLD,
@@ -728,4 +781,7 @@ BY_QUERY = {
     "sales_quarantine": SALES_QUARANTINE,
     "salesperson_alias_groups": SALESPERSON_ALIAS_GROUPS,
     "balance_version_delta": BALANCE_VERSION_DELTA,
+    "leader_header_repair": LEADER_HEADER_REPAIR,
+    "quantity_slips": QUANTITY_SLIPS,
+    "returns_to_sales": RETURNS_TO_SALES,
 }

@@ -9,6 +9,7 @@ session's shared checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartonledger.operators import additional as A
 from cartonledger.operators import forms as FM
@@ -18,9 +19,14 @@ from cartonledger.plans import attribution as AT
 from cartonledger.plans import balance as B
 from cartonledger.plans import checks as C
 from cartonledger.plans import forecast as FC
+from cartonledger.plans import handover as HO
 from cartonledger.plans import history as H
 from cartonledger.plans import intake as IN
+from cartonledger.plans import proposal as PR
+from cartonledger.plans import reach as RE
+from cartonledger.plans import repairs as RP
 from cartonledger.plans import report as R
+from cartonledger.plans import returns as RT
 from cartonledger.plans import summaries as SM
 from cartonledger.plans import transfers as TR
 from cartonledger.streaming import jobs as ST
@@ -28,7 +34,7 @@ from cartonledger.session import fresh_path
 from cartonledger.sinks.tables import stage
 from cartonledger.sources import flat as FL
 from cartonledger.sources import xlsx as X
-from cartonledger.sources.tables import read_inputs, read_table
+from cartonledger.sources.tables import read_district, read_inputs, read_table
 
 
 def _model(spark: SparkSession, root: str):
@@ -268,6 +274,51 @@ def transfer_plan(spark: SparkSession, root: str) -> DataFrame:
     return TR.transfer_plan(B.allocation_balance(inputs, model), inputs.leaders)
 
 
+def allocation_proposal(spark: SparkSession, root: str) -> DataFrame:
+    """Next week's Saturday form from the demand forecast, what is left over and the stock."""
+    sold = stage(cartons_sold(spark, root), "cartons-sold")
+    return PR.allocation_proposal(read_inputs(spark, root), sold, stage(FC.demand_forecast(sold), "forecast"))
+
+
+# ---------------------------------------------------------------- forms typed by hand
+
+def tab_rename_match(spark: SparkSession, root: str) -> DataFrame:
+    """Wednesday tabs that were renamed, with the Saturday sheet they belong to."""
+    district = read_district(spark, root)
+    return RP.tab_rename_match(district.form_files, district.form_cells)
+
+
+def leader_header_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Misspelt leader headers and whose columns they are."""
+    district = read_district(spark, root)
+    return RP.leader_header_repair(district.form_files, district.form_cells, district.leaders)
+
+
+def quantity_slips(spark: SparkSession, root: str) -> DataFrame:
+    """Allocations typed with a digit too many or too few."""
+    district = read_district(spark, root)
+    repairs = stage(RP.leader_header_repair(district.form_files, district.form_cells, district.leaders),
+                    "header-repairs")
+    cells = RP.with_repaired_headers(district.form_cells, repairs)
+    return RP.quantity_slips(B.form_model(district.with_cells(cells)))
+
+
+# ---------------------------------------------------------------- sales of a district
+
+def returns_to_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The sale that each returned line gives back."""
+    return RT.returns_to_sales(read_district(spark, root).sales)
+
+
+def reach_any_period(spark: SparkSession, root: str) -> DataFrame:
+    """SKUs and customers served in any period; the summaries arrive in two runs, the last week in its own."""
+    sales, path = read_district(spark, root).sales, fresh_path(spark, "reach")
+    last = sales.agg(F.max("week")).first()[0]
+    RE.add_reach(sales.where(F.col("week") < F.lit(last)), path)
+    RE.add_reach(sales.where(F.col("week") == F.lit(last)), path)
+    return RE.reach_of_periods(spark, path)
+
+
 # ---------------------------------------------------------------- estimates
 
 def approx_distinct_skus(spark: SparkSession, root: str) -> DataFrame:
@@ -330,7 +381,17 @@ def report_append(spark: SparkSession, root: str) -> DataFrame:
 
 
 def workbook_export(spark: SparkSession, root: str) -> DataFrame:
-    return R.workbook_export(spark, read_inputs(spark, root), allow_rejects=True)
+    """Save a workbook per branch, week and leader, and list the saved files."""
+    path = fresh_path(spark, "leader-workbooks")
+    HO.write_workbooks(leader_report(spark, root), path)
+    return HO.read_workbooks(spark, path)
+
+
+def leader_report_labels_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Write a table per leader under the leader's own labels, and read all of them back."""
+    path = fresh_path(spark, "labelled-reports")
+    HO.write_labelled_tables(leader_report(spark, root), path)
+    return HO.read_labelled_tables(spark, path)
 
 
 def flat_workbook_load(spark: SparkSession, root: str) -> DataFrame:

@@ -89,6 +89,20 @@ INTAKE_WORKBOOKS = T.StructType([
     T.StructField("content", T.BinaryType()),
 ])
 
+# Additions and roster of a district in one table, told apart by ``kind``.
+DISTRICT_LISTS = T.StructType([
+    T.StructField("branch_id", T.LongType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("row_no", T.LongType()),
+    T.StructField("week", T.DateType()),
+    T.StructField("sku", T.StringType()),
+    T.StructField("manager", T.StringType()),
+    T.StructField("ca_allo", T.StringType()),
+    T.StructField("tx_allo", T.StringType()),
+    T.StructField("sales", T.StringType()),
+    T.StructField("team", T.StringType()),
+])
+
 INPUTS = {
     "form_files": FORM_FILES,
     "form_cells": FORM_CELLS,
@@ -101,6 +115,11 @@ INPUTS = {
     "form_archive_cells": FORM_CELLS,
     "intake_workbooks": INTAKE_WORKBOOKS,
     "intake_leaders": LEADERS,
+    "district_files": FORM_FILES,
+    "district_cells": FORM_CELLS,
+    "district_lists": DISTRICT_LISTS,
+    "district_sales": SALES_ORDERS,
+    "district_leaders": LEADERS,
 }
 
 CELL_COLUMNS = [f.name for f in FORM_CELLS.fields]

@@ -63,11 +63,15 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def next_version(spark: SparkSession, path: str) -> str:
+    """The folder for the next numbered version under ``path``."""
+    versions = [int(n.split("=", 1)[1]) for n in _list(spark, path) if n.startswith("v=")]
+    return f"{path}/v={max(versions, default=0) + 1}"
+
+
 def write_version(df: DataFrame, path: str) -> None:
     """Write ``df`` as the next numbered version under ``path``."""
-    spark = df.sparkSession
-    versions = [int(n.split("=", 1)[1]) for n in _list(spark, path) if n.startswith("v=")]
-    df.write.parquet(f"{path}/v={max(versions, default=0) + 1}")
+    df.write.parquet(next_version(df.sparkSession, path))
 
 
 def _complete(spark: SparkSession, path: str) -> list[str]:
@@ -75,10 +79,16 @@ def _complete(spark: SparkSession, path: str) -> list[str]:
     return [n for n in _list(spark, path) if exists(spark, f"{path}/{n}/_SUCCESS")]
 
 
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest completed version under ``path``; None without one."""
+    done = [int(n.split("=", 1)[1]) for n in _complete(spark, path) if n.startswith("v=")]
+    return f"{path}/v={max(done)}" if done else None
+
+
 def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
     """The newest completed version written by ``write_version``; None without one."""
-    done = [int(n.split("=", 1)[1]) for n in _complete(spark, path) if n.startswith("v=")]
-    return spark.read.parquet(f"{path}/v={max(done)}") if done else None
+    folder = latest_version(spark, path)
+    return spark.read.parquet(folder) if folder else None
 
 
 def add_part(df: DataFrame, path: str) -> None:

@@ -63,6 +63,21 @@ def read_inputs(spark: SparkSession, folder: str) -> Inputs:
     )
 
 
+def read_district(spark: SparkSession, folder: str) -> Inputs:
+    """The inputs of a district whose offices type their forms by hand.
+
+    Its additions and roster are one table, ``district_lists``; rows of other kinds are ignored.
+    """
+    size_shuffles(spark, [f"{folder}/{name}.parquet" for name in schemas.INPUTS])
+    lists = read_table(spark, folder, "district_lists")
+    kinds = {kind: lists.where(lists.kind == kind).select(*(lists[f.name].cast(f.dataType) for f in schema.fields))
+             for kind, schema in (("additional", schemas.ADDITIONAL_ALLOCATIONS), ("roster", schemas.SALES_ROSTER))}
+    return Inputs(form_files=read_table(spark, folder, "district_files"),
+                  form_cells=read_table(spark, folder, "district_cells"), additional=kinds["additional"],
+                  sales=read_table(spark, folder, "district_sales"), roster=kinds["roster"],
+                  leaders=read_table(spark, folder, "district_leaders"))
+
+
 def inputs_of_weeks(inputs: Inputs, weeks: DataFrame) -> Inputs:
     """The inputs restricted to the given (branch_id, week) pairs.
 

@@ -79,3 +79,16 @@ def test_template_complete_lists_missing_blocks(spark):
     got = {(r.alloc_round, r.leader, r.location) for r in FM.template_complete(model).collect()}
     assert got == {("sat", "cy", "ca"), ("sat", "cy", "tx"), ("wed", "cy", "ca"),
                    ("wed", "cy", "tx")}
+
+
+def test_a_typed_number_may_repeat_a_numbered_name(spark):
+    inputs = _two_round_inputs(spark, ["sku", "ann", "ann.1", "ann"], ["sku", "ann"])
+    sheet = "sheet = 'P'"
+    aligned = FM.schema_align(inputs.form_files, inputs.form_cells).where(sheet)
+    assert sorted((r.alloc_round, r.name, r.added) for r in aligned.collect()) == [
+        ("sat", "ann", False), ("sat", "ann.1", False), ("sat", "sku", False),
+        ("wed", "ann", False), ("wed", "ann.1", True), ("wed", "sku", False)]
+    order = FM.column_order(inputs.form_files, inputs.form_cells).where(sheet).orderBy("alloc_round", "pos")
+    assert [(r.alloc_round, r.name, r.pos) for r in order.collect()] == [
+        ("sat", "sku", 1), ("sat", "ann", 2), ("sat", "ann.1", 3),
+        ("wed", "sku", 1), ("wed", "ann", 2), ("wed", "ann.1", 3)]

@@ -7,9 +7,10 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from cartonledger import schemas
 from cartonledger.functions.text import box_to_carton, lenient_number, location_of, pack_size
 from cartonledger.operators import sales as S
-from tests.builders import golden_inputs
+from tests.builders import golden_inputs, sale
 
 
 def _one_col(spark, values, fn, kind="string"):
@@ -107,3 +108,9 @@ def test_shuffle_sizing_never_lowers_the_configured_count(spark, data_dir):
     assert count == max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                         spark.sparkContext.defaultParallelism)
     assert spark.conf.get(INITIAL_PARTITIONS_KEY) == str(count)
+
+
+def test_a_box_line_beyond_all_measure_stops_nothing(spark):
+    sales = spark.createDataFrame([sale(1, "B1", "12 bars", "Lee", "CA", "box", 1e17),
+                                   sale(2, "B1", "12 bars", "Lee", "CA", "box", 50)], schemas.SALES_ORDERS)
+    assert [r.amount for r in S.unit_normalize(sales).orderBy("order_no").collect()] == [None, 3]
