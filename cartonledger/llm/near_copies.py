@@ -116,12 +116,14 @@ def clusters(sets: DataFrame, percent: int) -> DataFrame:
     have a shingle in common.  The order is by frequency, so frequent ones seldom count.
     """
     rows = sets.select("doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
-    frequency = rows.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("doc_id").alias("first"))
+    frequency = rows.groupBy("shingle").agg(F.count("*").alias("texts"))
     ranked = rows.join(frequency.where("texts > 1"), "shingle").withColumns({
         "place": F.row_number().over(Window.partitionBy("doc_id").orderBy("texts", "shingle")),
         "shared": F.count("*").over(Window.partitionBy("doc_id"))})
     spare = F.floor(F.col("n_shingles") * (100 - percent) / 100)
-    rarest = ranked.where(F.col("place") + F.col("n_shingles") - F.col("shared") <= spare + 1)
+    # Read twice below; without the written table all shingles would be shuffled twice.
+    rarest = stage(ranked.where(F.col("place") + F.col("n_shingles") - F.col("shared") <= spare + 1)
+                   .select("doc_id", "shingle"), "rarest-shingles")
     low = rarest.groupBy("shingle").agg(F.min("doc_id").alias("low"))
     return components(rarest.join(low, "shingle").where("doc_id <> low").select("doc_id", "low"))
 
