@@ -22,8 +22,11 @@ from cartonledger.plans import forecast as FC
 from cartonledger.plans import handover as HO
 from cartonledger.plans import history as H
 from cartonledger.plans import intake as IN
+from cartonledger.plans import ledger as LE
+from cartonledger.plans import next_form as NF
 from cartonledger.plans import proposal as PR
 from cartonledger.plans import reach as RE
+from cartonledger.plans import repaired as RB
 from cartonledger.plans import repairs as RP
 from cartonledger.plans import report as R
 from cartonledger.plans import returns as RT
@@ -268,6 +271,11 @@ def balance_history(spark: SparkSession, root: str) -> DataFrame:
     return H.balance_history(inputs.with_cells(read_table(spark, root, "form_archive_cells")))
 
 
+def balance_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The form cells, additions and sales lines behind every number of the balance."""
+    return LE.balance_ledger(read_inputs(spark, root))
+
+
 def transfer_plan(spark: SparkSession, root: str) -> DataFrame:
     """Cartons that leaders hand over to settle each other's oversold SKUs."""
     inputs, model = _model(spark, root)
@@ -303,8 +311,28 @@ def quantity_slips(spark: SparkSession, root: str) -> DataFrame:
     return RP.quantity_slips(B.form_model(district.with_cells(cells)))
 
 
+def next_form_template(spark: SparkSession, root: str) -> DataFrame:
+    """Save every branch's blank form for next week and read the forms back."""
+    path = fresh_path(spark, "next-forms")
+    NF.write_next_forms(B.form_model(read_district(spark, root)), path)
+    return NF.read_next_forms(spark, path)
+
+
+def repaired_balance(spark: SparkSession, root: str) -> DataFrame:
+    """The balance had all been written correctly, next to the balance as sent."""
+    district, path = read_district(spark, root), fresh_path(spark, "repairs")
+    RB.write_repairs(district, path)
+    return RB.repaired_balance(district, path)
+
+
 # ---------------------------------------------------------------- sales of a district
 
+def uncounted_sales_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Sales lines that count for nobody only because of how they were written."""
+    district = read_district(spark, root)
+    return RB.uncounted_sales_repair(district.sales, district.roster, district.leaders)
+
+
 def returns_to_sales(spark: SparkSession, root: str) -> DataFrame:
     """The sale that each returned line gives back."""
     return RT.returns_to_sales(read_district(spark, root).sales)

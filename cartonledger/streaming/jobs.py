@@ -1,10 +1,9 @@
 """Structured Streaming jobs over arriving sales lines and allocation forms.
 
 All of them keep their progress in a checkpoint folder and write with
-``foreachBatch`` into tables keyed by the micro-batch id, overwriting that
-batch's folder.  Spark replays a batch with the same id and the same input
-after a failure, so a replay replaces its own output: nothing is lost or
-counted twice.  Each micro-batch runs the same batch DataFrame code as the
+``foreachBatch``.  Spark replays a batch with the same id and the same input
+after a failure.  Tables therefore record the id: a replay replaces its own
+output or is passed over, so nothing is lost or counted twice.  Each micro-batch runs the same batch DataFrame code as the
 non-streaming jobs.
 """
 
@@ -12,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartonledger import schemas
 from cartonledger.functions.text import QTY_TYPE
@@ -23,6 +23,10 @@ from cartonledger.sources.tables import Inputs, inputs_of_weeks
 
 SOLD_KEY = ["branch_id", "week", "sku", "leader", "location"]
 
+SOLD_SCHEMA = T.StructType([
+    T.StructField("branch_id", T.LongType()), T.StructField("week", T.DateType()),
+    *(T.StructField(name, T.StringType()) for name in SOLD_KEY[2:]), T.StructField("sold", schemas.QTY)])
+
 
 def read_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
@@ -41,10 +45,24 @@ def _run(query) -> None:
 
 def start_sold_stream(lines: DataFrame, roster: DataFrame, leaders: DataFrame,
                       out_path: str, checkpoint: str, available_now: bool = True):
-    """Start maintaining cartons sold from a stream of sales lines."""
+    """Start maintaining cartons sold from a stream of sales lines.
+
+    The table at ``out_path`` has one row per key.  A batch adds its cartons to the branch-weeks
+    it has lines of and replaces those as a whole, together with the record of its id.
+    """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        partial = S.cartons_sold(batch, roster, leaders)
-        sink.write_replace(partial, f"{out_path}/batches/batch_id={batch_id}")
+        spark = batch.sparkSession
+        before = sink.read_week_index(spark, out_path)
+        if before is not None and before.where(F.col("batch_id") >= batch_id).limit(1).count():
+            return  # written already, before a restart
+        arrived = sink.stage(S.cartons_sold(batch, roster, leaders), "arrived-cartons")
+        touched = arrived.select(*sink.WEEK_KEY).distinct()
+        kept = sink.read_weeks(spark, out_path, SOLD_SCHEMA).join(touched, sink.WEEK_KEY, "left_semi")
+        index = touched.withColumn("part", F.lit(None).cast("string"))
+        if before is not None:
+            index = index.unionByName(before.drop("batch_id").join(touched, sink.WEEK_KEY, "left_anti"))
+        sums = kept.unionByName(arrived).groupBy(*SOLD_KEY).agg(F.sum("sold").cast(QTY_TYPE).alias("sold"))
+        sink.write_weeks(sums, out_path, index.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
     writer = lines.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -52,10 +70,8 @@ def start_sold_stream(lines: DataFrame, roster: DataFrame, leaders: DataFrame,
 
 
 def read_sold(spark: SparkSession, out_path: str) -> DataFrame:
-    """Current cartons sold: the per-batch partial sums added up."""
-    parts = spark.read.parquet(f"{out_path}/batches")
-    return (parts.groupBy(*SOLD_KEY).agg(F.sum("sold").cast(QTY_TYPE).alias("sold"))
-            .select(*SOLD_KEY, "sold"))
+    """Current cartons sold, one row per key."""
+    return sink.read_weeks(spark, out_path, SOLD_SCHEMA)
 
 
 def sold_stream(spark: SparkSession, sales_path: str, roster: DataFrame, leaders: DataFrame,
