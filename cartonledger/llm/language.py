@@ -29,8 +29,8 @@ SEED = 20_011
 
 @lru_cache(maxsize=1)
 def letter_symbols() -> np.ndarray:
-    """Symbol of every code point of the first planes; letters are folded to lower case."""
-    table = np.zeros(0x30000, np.int32)
+    """Symbol of every code point of the planes with letters; these are folded to lower case."""
+    table = np.zeros(0x40000, np.int32)
     for point in range(len(table)):
         char = chr(point)
         if char.isalpha():
@@ -42,7 +42,7 @@ def letter_symbols() -> np.ndarray:
 def letter_runs(text: str) -> np.ndarray:
     """Number of every run of three symbols; gaps between words count as one symbol each."""
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
-    symbols = letter_symbols()[np.minimum(points, 0x2FFFF)]
+    symbols = letter_symbols()[np.minimum(points, 0x3FFFF)]
     symbols = np.concatenate(([0], symbols, [0]))
     symbols = symbols[np.concatenate(([True], (symbols[1:] > 0) | (symbols[:-1] > 0)))]
     if len(symbols) < 3:

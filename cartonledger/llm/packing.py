@@ -50,10 +50,13 @@ class WordTokenizer:
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
     def _learn(self, words: set[str]) -> dict[str, bytes]:
-        """Ids of new words; one trailing full stop or comma is looked up on its own."""
+        """Ids of new words; one trailing full stop or comma is looked up on its own.
+
+        Not after a letter whose lower case ends in an accent, as that joins the sign.
+        """
         bodies = {}
         for word in words:
-            body = word[:-1] if word[-1] in self.marks and word[-2:-1].isalnum() else word
+            body = word[:-1] if word[-1] in self.marks and word[-2:-1].lower().isalnum() else word
             bodies[word] = body.lower() if body.isascii() and "<|" not in body else body
         known = self.known
         new = list({body for body in bodies.values() if body not in known})

@@ -42,7 +42,7 @@ def vocabulary(name: str) -> str:
 
 @odd
 def test_packing_keeps_every_id_in_place(spark, texts):
-    texts = texts and [*texts, prose(3, 9000), "<|endoftext|> it's, isn't. A.B, '1234'", "ÀÉ. İI Σς, word.*** x"]
+    texts = texts and [*texts, prose(3, 9000), "<|endoftext|> it's, isn't. A.B, '1234'", "ÀÉ. İI Σς, word.*** x", "İ, İ. aİ,"]
     path = vocabulary("word_bpe_49k.json")
     rows = pack_documents(documents(spark, texts), path, with_ids=True).collect()
     tokenizer, by_doc = Tokenizer.from_file(path), defaultdict(list)

@@ -181,3 +181,15 @@ def test_licence_notices(spark, texts):
                        "of this software and associated documentation files", "Licensed under CC BY-NC 4.0.", "license to copy"]
     labels = {r.doc_id: r.labels for r in scan_licences(documents(spark, texts)).collect()}
     assert [labels[i] for i in range(len(texts))] == [""] * (len(texts) - 3) + ["mit", "cc-by-nc", ""] * bool(texts)
+
+
+def test_unclosed_tags_neither_stall_nor_swallow_a_page():
+    started = time.monotonic()
+    for opening in ("<svg ", '<svg "', "<script ", "<object>", "<!--"):
+        blocks(opening * (1_000_000 // len(opening)))
+    assert time.monotonic() - started < 10
+    assert [b.text for b in blocks("<p>one</p><object data=x><p>two</p><p>a<svg x='<b'/>b</p>")] == ["one", "two", "ab"]
+
+
+def test_letters_of_the_highest_planes_count():
+    assert len(letter_runs("\U00030000\U00031350")) == 2
