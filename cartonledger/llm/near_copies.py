@@ -29,6 +29,8 @@ from cartonledger.llm.components import components
 SMALL_SET = 128
 # Shingles that one search holds in memory; larger clusters are searched in blocks.
 BLOCK_SHINGLES = 2_000_000
+# Up to so many text numbers go to every task, so that whole texts needn't be shuffled to them.
+BROADCAST_TEXTS = 2_000_000
 # Weight of merging against probing in the choice of the long lists.
 MERGE_WEIGHT = 0.0085
 
@@ -103,8 +105,10 @@ def shingle_sets(documents: DataFrame, texts: DataFrame, size: int) -> DataFrame
 
         return work
 
-    rows = documents.select("doc_id", utf8("text").alias("text")).join(
-        texts.select(F.col("first_doc").alias("doc_id"), "print_high"), "doc_id")
+    chosen = texts.select(F.col("first_doc").alias("doc_id"), "print_high")
+    if chosen.count() <= BROADCAST_TEXTS:
+        chosen = F.broadcast(chosen)
+    rows = documents.select("doc_id", utf8("text").alias("text")).join(chosen, "doc_id")
     return map_batches(rows.select("doc_id", "print_high", "text"), start,
                        "doc_id long, n_shingles long, shingles array<long>")
 
