@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 
 from cartonledger.llm.html_blocks import blocks
 from cartonledger.llm.html_extraction import default_model, extract_main_text, label, training_pages
 from cartonledger.llm.identifiers import identifiers, redact
-from cartonledger.llm.language import identify_languages, prototypes
+from cartonledger.llm.language import identify_languages, letter_runs, prototypes
 from cartonledger.llm.leaks import PassageIndex, common_subsequence, find_leaks
 from cartonledger.llm.licences import NOTICES, NoticeIndex, scan_licences
 from cartonledger.llm.quality import judge_quality
