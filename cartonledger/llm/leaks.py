@@ -3,9 +3,10 @@
 Benchmark items are cut into passages and weighted by TF-IDF, with document frequencies
 from the whole corpus.  A randomised singular value decomposition of the passage matrix
 gives every benchmark word a short latent vector.  Windows of the documents are projected
-with the same vectors, and those near a passage by cosine are checked word by word: the
-longest common subsequence with the item, and the item's answer, decide.  So reworded and
-reordered copies are found as well as verbatim ones.
+with the same vectors and look up the passages that point the same way in an index of
+clustered directions, so their cost hardly depends on the number of items.  What is near is
+checked word by word: the longest common subsequence with the item, and the item's answer,
+decide.  So reworded and reordered copies are found as well as verbatim ones.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,14 +24,17 @@ from pyspark.sql import functions as F
 from cartonledger.llm.batches import map_batches, utf8
 from cartonledger.llm.corpus_words import document_frequencies, words_of
 
-PASSAGE = 32  # words of a passage and of a document window
+PASSAGE = 16  # words of a passage and of a document window
 STEP = 8  # words between windows
-RANK = 256  # latent dimensions at most
+RANK = 128  # latent dimensions at most
 OVERSAMPLE = 16
+PROBES = 4  # clusters of passages that a window is compared with
+CHUNK = 16_384  # windows or words handled at once
+BLOCK_BYTES = 4 * 1024 * 1024  # benchmark text held in memory at once
 SENTENCE_END = re.compile(rb"[.!?]\s+|\n")
 
 
-def passages_of(words: list, step: int = PASSAGE // 2) -> list[tuple[int, list]]:
+def passages_of(words: list, step: int = STEP // 2) -> list[tuple[int, list]]:
     """Start and words of overlapping passages; the last one ends with the text."""
     last = max(0, len(words) - PASSAGE)
     return [(at, words[at:at + PASSAGE]) for at in [*range(0, last, step), last]] if words else []
@@ -53,6 +58,20 @@ def common_subsequence(item: list[bytes], other: list[bytes]) -> int:
     return len(item) - row.bit_count()
 
 
+def gram_product(texts: list[bytes], number: dict[bytes, int], scale: np.ndarray,
+                 thin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of (passages' matrix transposed) x (matrix) x ``thin`` for the words of some passages."""
+    words = [text.split() for text in texts]
+    sizes = np.array([len(w) for w in words])
+    terms = np.fromiter((number[w] for text in words for w in text), np.int64, sizes.sum())
+    weighted = thin[terms] * scale[terms, None]
+    projected = np.add.reduceat(weighted, np.cumsum(sizes) - sizes)
+    order = np.argsort(terms, kind="stable")
+    found, first = np.unique(terms[order], return_index=True)
+    passage = np.repeat(np.arange(len(texts)), sizes)[order]
+    return found, np.add.reduceat(projected[passage], first) * scale[found, None]
+
+
 def latent_words(passages: DataFrame, weights: dict[bytes, float], rank: int) -> np.ndarray:
     """Latent vector of every word: the right singular vectors of the passages' TF-IDF matrix.
 
@@ -60,21 +79,18 @@ def latent_words(passages: DataFrame, weights: dict[bytes, float], rank: int) ->
     only holds matrices of vocabulary size by rank.
     """
     number = {word: i for i, word in enumerate(weights)}
-    scale = np.array(list(weights.values()))
+    scale = np.array(list(weights.values()), np.float32)
 
     def times_gram(thin: np.ndarray) -> np.ndarray:
         thin = thin.astype(np.float32)
 
         def start() -> Callable:
             def work(texts):
-                # Only the rows of words that occur here are sent back.
                 total = {}
-                for words in texts:
-                    terms, counts = np.unique([number[w] for w in words.split()], return_counts=True)
-                    row = counts * scale[terms]
-                    for term, part in zip(terms.tolist(), np.outer(row, row @ thin[terms]), strict=True):
+                for at in range(0, len(texts), 1000):
+                    for term, part in zip(*gram_product(texts[at:at + 1000], number, scale, thin), strict=True):
                         total[term] = total[term] + part if term in total else part
-                return [list(total), [part.astype(np.float32).tobytes() for part in total.values()]]
+                return [list(total), [part.tobytes() for part in total.values()]]
 
             return work
 
@@ -92,123 +108,209 @@ def latent_words(passages: DataFrame, weights: dict[bytes, float], rank: int) ->
     return (basis @ vectors[:, best][:, ::-1][:, :rank]).astype(np.float32)
 
 
+def unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+
+
+class Directions:
+    """Unit vectors in clusters, so that a search compares a vector with few of them."""
+
+    def __init__(self, vectors: np.ndarray):
+        draw = np.random.default_rng(7)
+        count = max(1, math.isqrt(len(vectors)))
+        self.centres = vectors[draw.choice(len(vectors), count, replace=False)]
+        for _ in range(4):
+            nearest = self.nearest(vectors)
+            sums = np.zeros_like(self.centres)
+            np.add.at(sums, nearest, vectors)
+            filled = np.bincount(nearest, minlength=count) > 0
+            self.centres[filled] = unit(sums[filled])
+        nearest = self.nearest(vectors)
+        self.order = np.argsort(nearest, kind="stable")
+        self.ends = np.cumsum(np.bincount(nearest, minlength=count))
+        self.vectors = vectors[self.order]
+
+    def nearest(self, rows: np.ndarray) -> np.ndarray:
+        return np.concatenate([(rows[at:at + CHUNK] @ self.centres.T).argmax(axis=1)
+                               for at in range(0, len(rows), CHUNK)])
+
+    def search(self, rows: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, vector and cosine of the pairs that reach ``cosine`` in the clusters nearest to each row."""
+        probes = min(PROBES, len(self.centres))
+        clusters = np.argpartition(rows @ -self.centres.T, probes - 1, axis=1)[:, :probes].ravel()
+        order = np.argsort(clusters, kind="stable")
+        bounds = np.searchsorted(clusters[order], np.arange(len(self.centres) + 1))
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float32))]
+        for cluster in np.flatnonzero(np.diff(bounds)):
+            asking = order[bounds[cluster]:bounds[cluster + 1]] // probes
+            first = self.ends[cluster - 1] if cluster else 0
+            values = rows[asking] @ self.vectors[first:self.ends[cluster]].T
+            row, column = np.nonzero(values >= cosine)
+            found.append((asking[row], self.order[first + column], values[row, column]))
+        return tuple(np.concatenate(parts) for parts in zip(*found, strict=True))
+
+
 class PassageIndex:
-    """Latent vectors of all benchmark passages, and the items' words as numbers."""
+    """Latent directions of all benchmark passages, and the items' words.
 
-    def __init__(self, items: dict[int, bytes], weights: dict[bytes, float], latent: np.ndarray):
-        self.items = {item: words_of(data) for item, data in sorted(items.items())}
-        self.answers = {item: answer_of(data) for item, data in items.items()}
+    ``items`` are pairs of id and text; an id may have several texts.  Items under
+    ``min_words`` words have no direction of their own and are looked up by their words.
+    """
+
+    def __init__(self, items: list[tuple[int, bytes]], weights: dict[bytes, float], latent: np.ndarray,
+                 min_words: int = 8):
+        texts = [(item, words_of(data), answer_of(data)) for item, data in sorted(items)]
+        self.items = [text for text in texts if len(text[1]) >= min_words]
+        self.short = defaultdict(list)
+        for item, words, _ in texts:
+            if 0 < len(words) < min_words:
+                self.short[words[0]].append((item, words))
         self.number = {word: i for i, word in enumerate(weights)}
         # The last row stands for all words outside the benchmark.
         self.vectors = np.zeros((len(weights) + 1, latent.shape[1]), np.float32)
         self.vectors[:-1] = latent * np.array(list(weights.values()), np.float32)[:, None]
-        self.terms = [self.numbers(text) for text in self.items.values()]
-        self.sizes = np.array([len(terms) for terms in self.terms])
-        self.every_term = np.concatenate(self.terms)
-        self.offsets = np.cumsum(self.sizes) - self.sizes
-        self.passages = [self.directions(terms, [at for at, _ in passages_of(text)])
-                         for terms, text in zip(self.terms, self.items.values(), strict=True)]
-
-    def numbers(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter((self.number.get(w, len(self.number)) for w in words), np.int64, len(words))
-
-    def directions(self, terms: np.ndarray, starts: list[int]) -> np.ndarray:
-        """Latent vectors of the windows at ``starts``, of length one.
+        starts = [(i, words) for i, (_, text, _) in enumerate(self.items) for _, words in passages_of(text)]
+        self.owner = np.array([i for i, _ in starts])
+        self.distinct = np.array([len(set(words)) for _, words in starts])
+        self.own_words = np.zeros(1 << (16 * sum(len(text) for _, text, _ in self.items)).bit_length(), bool)
+        for i, (_, text, _) in enumerate(self.items):
+            self.own_words[self.slot(np.array(i), np.array([self.number[w] for w in text]))] = True
+        self.directions = Directions(unit(np.array(
+            [self.vectors[[self.number[w] for w in words]].sum(axis=0) for _, words in starts]))) if starts else None
+
+    def windows(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the words, and the latent direction of the window at every ``STEP`` words.
 
         Both sides of a cosine are measured in the latent space: it keeps less of every
         text's length the more items there are, but equal texts keep equal directions.
         """
-        rows = np.array([self.vectors[terms[at:at + PASSAGE]].sum(axis=0) for at in starts])
-        return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
-
-    def within_reach(self, terms: np.ndarray, starts: np.ndarray, share: float) -> dict[int, np.ndarray]:
-        """For every item, the windows with enough of its words around them to hold ``share`` of it."""
-        present = np.zeros(len(self.vectors), bool)
-        present[terms] = True
-        covered = np.add.reduceat(present[self.every_term], self.offsets, dtype=np.int64)
-        found = {}
-        for item in np.flatnonzero(covered / self.sizes >= share).tolist():
-            size, own = self.sizes[item], np.zeros(len(self.vectors), bool)
-            own[self.terms[item]] = True
-            count = np.concatenate(([0], np.cumsum(own[terms])))
-            around = count[np.minimum(starts + PASSAGE + size, len(terms))] - count[np.maximum(starts - size, 0)]
-            if len(windows := np.flatnonzero(around / size >= share)):
-                found[item] = windows
+        steps = -(-len(words) // STEP)
+        # Words outside the benchmark fill up the last window.
+        terms = np.full(steps * STEP + PASSAGE, len(self.number))
+        terms[:len(words)] = np.fromiter(map(self.number.get, words, repeat(len(self.number))), np.int64, len(words))
+        total = self.vectors[terms[:steps * STEP:STEP]]
+        for i in range(1, STEP):
+            total += self.vectors[terms[i:steps * STEP:STEP]]
+        total[:-1] += total[1:].copy()
+        return terms, unit(total[:max(1, steps - 1)])
+
+    def near(self, texts: list[list[bytes]], cosine: float) -> dict[tuple[int, int], dict[int, float]]:
+        """For text and item numbers, the start and cosine of every window near a passage of the item."""
+        found = defaultdict(dict)
+        waiting, size = [], 0
+        for i, words in enumerate(texts if self.directions else []):
+            if words:
+                waiting.append((i, *self.windows(words)))
+                size += len(waiting[-1][2])
+            if size >= CHUNK:
+                self._look_up(waiting, cosine, found)
+                waiting, size = [], 0
+        if waiting:
+            self._look_up(waiting, cosine, found)
         return found
 
-    def near(self, words: list[bytes], cosine: float, share: float) -> dict[int, list[tuple[float, int]]]:
-        """Items with a passage near windows of the text: cosine and start of each, nearest first.
-
-        A latent space of fixed size blurs short items among many, so word-for-word copies are
-        found by their words alone.
-        """
-        terms = self.numbers(words)
-        starts = np.arange(0, max(1, len(words) - PASSAGE + STEP), STEP)
-        reach = self.within_reach(terms, starts, share)
-        if not reach:
-            return {}
-        windows = np.unique(np.concatenate(list(reach.values())))
-        rows = self.directions(terms, starts[windows].tolist())
-        names, found = list(self.items), {}
-        whole = b" ".join([b"", *words, b""])
-        for item, mine in reach.items():
-            at = whole.find(b" ".join([b"", *self.items[names[item]], b""]))
-            if at >= 0:
-                found[names[item]] = [(1.0, whole.count(b" ", 0, at))]
-                continue
-            values = (rows[np.searchsorted(windows, mine)] @ self.passages[item].T).max(axis=1)
-            order = np.argsort(-values, kind="stable")[:np.count_nonzero(values >= cosine)]
-            if len(order):
-                found[names[item]] = list(zip(values[order].tolist(), starts[mine[order]].tolist(), strict=True))
-        return found
-
-    def leaks(self, words: list[bytes], cosine: float, share: float, answer_share: float):
-        """Item, start, cosine and common share of every item the text holds.
+    def _look_up(self, waiting: list[tuple[int, np.ndarray, np.ndarray]], cosine: float, found: dict) -> None:
+        """Add the windows near a passage that have at least half as many different words of the item."""
+        rows = np.concatenate([directions for *_, directions in waiting])
+        terms = np.concatenate([part for _, part, _ in waiting])
+        text = np.repeat([i for i, *_ in waiting], [len(directions) for *_, directions in waiting])
+        start = np.concatenate([np.arange(len(directions)) * STEP for *_, directions in waiting])
+        sizes = np.array([len(part) for _, part, _ in waiting])
+        place = start + np.repeat(np.cumsum(sizes) - sizes, [len(directions) for *_, directions in waiting])
+        for at in range(0, len(rows), CHUNK):
+            row, passage, values = self.directions.search(rows[at:at + CHUNK], cosine)
+            for part in range(0, len(row), CHUNK):
+                where, item = at + row[part:part + CHUNK], self.owner[passage[part:part + CHUNK]]
+                words = np.sort(terms[place[where][:, None] + np.arange(PASSAGE)], axis=1)
+                own = self.own_words[self.slot(item[:, None], words)]
+                own[:, 1:] &= words[:, 1:] != words[:, :-1]
+                enough = np.flatnonzero(2 * np.count_nonzero(own, axis=1) >= self.distinct[passage[part:part + CHUNK]])
+                for i, name, begin, value in zip(text[where[enough]].tolist(), item[enough].tolist(),
+                                                 start[where[enough]].tolist(), values[part + enough].tolist(),
+                                                 strict=True):
+                    seen = found[i, name]
+                    seen[begin] = max(value, seen.get(begin, 0.0))
+
+    def slot(self, item: np.ndarray, term: np.ndarray) -> np.ndarray:
+        """Place of an item's word in the table of own words; two may share a place, which only adds candidates."""
+        key = (item * len(self.vectors) + term).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        return key >> np.uint64(65 - len(self.own_words).bit_length())
+
+    def leaks(self, texts: list[list[bytes]], cosine: float, share: float,
+              answer_share: float) -> Iterator[tuple[int, int, int, float, float]]:
+        """Text number, item, start, cosine and common share of every item that a text holds.
 
         A text may quote a part of an item in one place and hold all of it in another, so
-        the near windows are checked until one has the item around it.
+        the near windows are checked, nearest first, until one has the item around it.
         """
-        for item, windows in self.near(words, cosine, min(share, answer_share)).items():
-            text, answer = self.items[item], self.answers[item]
-            for value, start in windows:
-                region = words[max(0, start - len(text)):start + PASSAGE + len(text)]
+        best = {}
+        for (i, item), windows in self.near(texts, cosine).items():
+            name, text, answer = self.items[item]
+            for start, value in sorted(windows.items(), key=lambda window: (-window[1], window[0])):
+                region = texts[i][max(0, start - len(text)):start + PASSAGE + len(text)]
+                # No more words can be in order than are there at all.
+                if sum(map(set(region).__contains__, text)) < min(share, answer_share) * len(text):
+                    continue
                 common = common_subsequence(text, region) / len(text)
-                answered = len(answer) < len(text) and common_subsequence(answer, region) >= share * len(answer)
-                if common >= share or common >= answer_share and answered:
-                    yield item, start, value, common
+                if common >= share or common >= answer_share and len(answer) < len(text) and (
+                        common_subsequence(answer, region) >= share * len(answer)):
+                    best[i, name] = max(best.get((i, name), (0.0, 0.0, 0)), (common, value, -start))
                     break
-
-
-def find_leaks(documents: DataFrame, benchmark: DataFrame, cosine: float = 0.45, share: float = 0.8,
-               answer_share: float = 0.65, rank: int = RANK, min_words: int = 8) -> DataFrame:
+        for i, words in enumerate(texts if self.short else []):
+            for start, word in enumerate(words):
+                for name, text in self.short.get(word, ()):
+                    if words[start:start + len(text)] == text:
+                        best[i, name] = max(best.get((i, name), (0.0, 0.0, 0)), (1.0, 1.0, -start))
+        for (i, name), (common, value, start) in best.items():
+            yield i, name, -start, value, common
+
+
+def find_leaks(documents: DataFrame, benchmark: DataFrame, cosine: float = 0.65, share: float = 0.8,
+               answer_share: float = 0.65, rank: int = RANK, min_words: int = 8,
+               block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Pairs of documents and benchmark items they contain, verbatim or reworded.
 
     ``item_id``, ``start_word`` (window, counting words without punctuation), ``cosine`` and
     ``common``: the share of the item's words found in order near the window.  An item leaks
     when ``common`` reaches ``share``, or ``answer_share`` with its last sentence present.
-    Null and empty texts hold nothing; items under ``min_words`` words say too little and are
-    never reported; repeated documents are reported each, repeated items once; without
-    documents or items there are no rows; other columns are ignored.  The benchmark is the
-    query set and has to fit in memory.
+    Items under ``min_words`` words leak only where their words stand together unchanged.
+
+    Null and empty texts hold nothing, and items without a word are in no document; repeated
+    documents are reported each, an item once per document even if it has several texts;
+    without documents or items there are no rows; other columns are ignored.  The benchmark
+    is searched in blocks of about ``block_bytes`` of text, with one pass over the documents for each.
     """
-    rows = (benchmark.where("item_id is not null and text is not null")
-            .groupBy("item_id").agg(F.min("text").alias("text")).collect())
-    items = {r["item_id"]: data for r in rows if len(words_of(data := r["text"].encode())) >= min_words}
-    vocabulary = sorted({w for data in items.values() for w in words_of(data)})
-    frequencies = document_frequencies(documents, frozenset(vocabulary))
+    items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(1, math.ceil(size / block_bytes))
     count = documents.count()
-    weights = {w: math.log((1 + count) / (1 + frequencies.get(w, 0))) + 1e-3 for w in vocabulary}
+    found = None
+    for block in range(blocks):
+        # All texts of an item are in one block.
+        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
+        part = _leaks_of([(r["item_id"], r["text"].encode()) for r in rows], documents, count,
+                         cosine, share, answer_share, rank, min_words)
+        found = part if found is None else found.unionByName(part)
+    return found
+
+
+def _leaks_of(items: list[tuple[int, bytes]], documents: DataFrame, count: int, cosine: float, share: float,
+              answer_share: float, rank: int, min_words: int) -> DataFrame:
+    """Leaks of the items of one block."""
     spark = documents.sparkSession
+    long = [words for _, data in items if len(words := words_of(data)) >= min_words]
+    vocabulary = sorted({w for words in long for w in words})
+    frequencies = document_frequencies(documents, frozenset(vocabulary)) if long else {}
+    weights = {w: math.log((1 + count) / (1 + frequencies.get(w, 0))) + 1e-3 for w in vocabulary}
     passages = spark.createDataFrame(
-        [(b" ".join(words),) for data in items.values() for _, words in passages_of(words_of(data))], "words binary")
-    index = PassageIndex(items, weights, latent_words(passages, weights, rank)) if items else None
-    shared = spark.sparkContext.broadcast(index)
+        [(b" ".join(passage),) for words in long for _, passage in passages_of(words)], "words binary")
+    latent = latent_words(passages, weights, rank) if long else np.zeros((0, 1), np.float32)
+    shared = spark.sparkContext.broadcast(PassageIndex(items, weights, latent, min_words))
 
     def start() -> Callable:
         def work(ids, keys, texts):
-            found = [(doc, key, *leak) for doc, key, data in zip(ids, keys, texts, strict=True) if shared.value
-                     for leak in shared.value.leaks(words_of(data), cosine, share, answer_share)]
-            return [*zip(*found, strict=True)] or [[]] * 6
+            leaks = shared.value.leaks([words_of(data) for data in texts], cosine, share, answer_share)
+            return [*zip(*((ids[i], keys[i], *leak) for i, *leak in leaks), strict=True)] or [[]] * 6
 
         return work
 

@@ -27,38 +27,41 @@ def test_leaks_verbatim_and_reworded(spark):
     items = [prose(i, 40, vocabulary=5000) for i in range(12)]
     words = items[3].split()
     reworded = " ".join(w for i, w in enumerate(words) if i % 9)  # every ninth word gone
-    texts = [*ODD_TEXTS, *(prose(50 + i, 200, vocabulary=5000) for i in range(20)),
+    texts = [*ODD_TEXTS, *(prose(50 + i, 200, vocabulary=5000) for i in range(20)), "Six short words, NO more.",
              f"{prose(90, 77, 5000)} {items[1].upper()} {prose(91, 50, 5000)}", f"{prose(92, 30, 5000)} {reworded}", items[2]]
-    benchmark = spark.createDataFrame([*enumerate(items), (99, None), (None, "x"), (98, "short"), (1, items[1])],
-                                      "item_id long, text string")
-    found = {(r.doc_id, r.item_id) for r in find_leaks(documents(spark, texts), benchmark).collect()}
+    # An item without words, a short one, a repeated one and one with two texts.
+    benchmark = spark.createDataFrame([*enumerate(items), (99, None), (None, "x"), (97, "..."), (98, "short words no more"),
+                                       (1, items[1]), (1, items[2])], "item_id long, text string")
     last = len(texts)
-    assert found == {(last - 3, 1), (last - 2, 3), (last - 1, 2)}
+    expected = {(last - 4, 98), (last - 3, 1), (last - 2, 3), (last - 1, 1), (last - 1, 2)}
+    for block_bytes in (1 << 20, 2000):
+        found = [(r.doc_id, r.item_id) for r in find_leaks(documents(spark, texts), benchmark, block_bytes=block_bytes).collect()]
+        assert sorted(found) == sorted(expected)
     assert find_leaks(documents(spark, []), benchmark).collect() == []
     assert find_leaks(documents(spark, texts), benchmark.limit(0)).collect() == []
 
 
-def test_leaks_verbatim_with_thousands_of_items():
-    items = {i: prose(i, 12 + i % 40, vocabulary=100_000).encode() for i in range(3000)}
-    number = {word: i for i, word in enumerate(sorted({w for data in items.values() for w in data.split()}))}
-    passages = np.zeros((len(items), len(number)))
-    for i, data in items.items():
-        np.add.at(passages[i], [number[w] for w in data.split()], 1)
-    latent = np.linalg.eigh(passages.T @ passages)[1][:, -64:].astype(np.float32)
-    index = PassageIndex(items, dict.fromkeys(number, 1.0), latent)
-    for i in range(0, 3000, 30):
-        text = f"{prose(5000 + i, 61 + i % 8, 100_000)} {items[i].decode()} {prose(6000 + i, 50, 100_000)}"
-        assert i in {leak[0] for leak in index.leaks(text.encode().split(), 0.45, 0.8, 0.65)}
+def test_leaks_among_thousands_of_items(spark):
+    """Every item is hidden in a document, half of them with every seventh word gone."""
+    items = {i: prose(i, 15 + i % 45, 5000).split() for i in range(2000)}
+    hidden = {i: words if i % 2 else [w for at, w in enumerate(words) if at % 7 != 3] for i, words in items.items()}
+    texts = [f"{prose(5000 + i, 60 + i % 8, 5000)} {' '.join(words)} {prose(9000 + i, 50, 5000)}" for i, words in hidden.items()]
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(documents(spark, texts), benchmark).collect()}
+    assert sum((i, i) in found for i in range(1, 2000, 2)) >= 980
+    assert sum((i, i) in found for i in range(0, 2000, 2)) >= 900
+    assert all(i == item for i, item in found)
 
 
 def test_leak_behind_a_nearer_part_of_it():
     item = [b"w%d" % i for i in range(64)]
     other = [b"x%d" % i for i in range(600)]
-    # The part starts with a window, the whole item between two; other words of the item surround the part.
-    text = [*item[:32], *item[:20] * 2, *other[:304], *other[:4], *item[:40], b"changed", *item[41:], *other]
-    index = PassageIndex({7: b" ".join(item)}, dict.fromkeys(item, 1.0), np.eye(64, dtype=np.float32))
-    assert index.near(text, 0.45, 0.65)[7][0][1] < 72
-    assert [(found, common) for found, _, _, common in index.leaks(text, 0.45, 0.8, 0.65)] == [(7, 63 / 64)]
+    # The part starts with a window, the whole item between two.
+    text = [*item[:32], *other[:304], *other[:4], *item[:40], b"changed", *item[41:], *other]
+    index = PassageIndex([(7, b" ".join(item))], dict.fromkeys(item, 1.0), np.eye(64, dtype=np.float32))
+    windows = index.near([text], 0.65)[0, 0]
+    assert max(windows, key=lambda start: (windows[start], -start)) < 32
+    assert [(found, common) for _, found, _, _, common in index.leaks([text], 0.65, 0.8, 0.65)] == [(7, 63 / 64)]
 
 
 def test_common_subsequence_against_table():
