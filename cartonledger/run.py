@@ -36,6 +36,7 @@ from cartonledger.streaming import jobs as ST
 from cartonledger.session import fresh_path
 from cartonledger.sinks.tables import stage
 from cartonledger.sources import flat as FL
+from cartonledger.sources import tabs as TB
 from cartonledger.sources import xlsx as X
 from cartonledger.sources.tables import read_district, read_inputs, read_table
 
@@ -392,6 +393,11 @@ def workbook_ingest(spark: SparkSession, root: str) -> DataFrame:
     return X.workbook_cells(read_inputs(spark, root).uploads)
 
 
+def uploaded_product_tabs(spark: SparkSession, root: str) -> DataFrame:
+    """Cells of the product tabs of uploaded forms; cover, summary and note tabs are never parsed."""
+    return TB.scan_tabs(spark, f"{root}/form_uploads.parquet").where(F.col("sheet_no").between(*FM.SHEET_RANGE))
+
+
 def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
     return stage(X.ingest_rejects(read_inputs(spark, root).uploads), "ingest-rejects")
 
