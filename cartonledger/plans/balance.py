@@ -140,7 +140,10 @@ def balance_with_positions(inputs: Inputs, model: forms.FormModel | None = None,
                   wed=F.when(F.col("alloc_round") == "wed", F.col("qty")))
     extra = _part(extra.join(sku_sheets, ["branch_id", "week", "sku"]), extra=F.col("qty"))
     sold = _part(sold.join(sku_sheets, ["branch_id", "week", "sku"]), sold=F.col("sold"))
-    summed = zeros.unionByName(alloc).unionByName(extra).unionByName(sold).groupBy(*KEY).agg(
+    # Dealt out first: a few sheet rows become a zero row for every leader and location, which
+    # the tasks that make them would otherwise all sort to aggregate what is already summed.
+    parts = zeros.unionByName(alloc).unionByName(extra).unionByName(sold).repartition(*KEY)
+    summed = parts.groupBy(*KEY).agg(
         F.max("flavor").alias("flavor"), F.max("sheet_no").alias("sheet_no"),
         *[F.coalesce(F.sum(m), _zero()).cast(QTY_TYPE).alias(m) for m in MEASURES])
     total = (F.col("sat") + F.col("wed") + F.col("extra") - F.col("sold")).cast(QTY_TYPE)

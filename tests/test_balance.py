@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from cartonledger import session
 from cartonledger.plans import balance as B
 from cartonledger.sources.tables import read_inputs
 from tests.builders import GOLDEN_BALANCE, golden_inputs
@@ -53,3 +54,26 @@ def test_absent_wednesday_counts_zero(spark):
     rows = B.allocation_balance(sat_only).collect()
     assert {r.sku for r in rows} == {"B001", "B003", "C002"}
     assert all(r.wed == 0 for r in rows)
+
+
+def test_balance_rows_are_dealt_out_before_they_are_sorted(spark):
+    plan = B.allocation_balance(golden_inputs(spark))._jdf.queryExecution().sparkPlan().toString().splitlines()
+    union = next(i for i, line in enumerate(plan) if "Union" in line)
+    assert "Exchange hashpartitioning" in plan[union - 1]
+
+
+def test_shuffles_grow_with_the_input(spark, tmp_path, monkeypatch):
+    with open(tmp_path / "large", "wb") as file:  # takes no room on disk
+        file.truncate(2 * 2**30)
+    kept = {key: spark.conf.get(key, None) for key in (session.INITIAL_PARTITIONS_KEY, session.MERGED_SIZE_KEY)}
+    monkeypatch.setattr(spark, "_cartonledger_sized", True, raising=False)
+    try:
+        spark.conf.unset(session.MERGED_SIZE_KEY)
+        assert session.size_shuffles(spark, [str(tmp_path / "large")]) == 128
+        assert int(spark.conf.get(session.MERGED_SIZE_KEY)) == 16 * 2**20
+        spark.conf.set(session.MERGED_SIZE_KEY, "5m")
+        session.size_shuffles(spark, [str(tmp_path / "large")])
+        assert spark.conf.get(session.MERGED_SIZE_KEY) == "5m"
+    finally:
+        for key, value in kept.items():
+            spark.conf.set(key, value) if value else spark.conf.unset(key)
