@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartonledger.functions.text import QTY_TYPE, lenient_number
-from cartonledger.operators.sales import attributed_lines, listed_leaders
+from cartonledger.operators.sales import IS_COUNTED, listed_leaders, measured_lines, with_team_leader
 from cartonledger.plans.balance import KEY, balance_keys, form_model
 from cartonledger.sources.tables import Inputs
 
@@ -39,10 +39,13 @@ def balance_ledger(inputs: Inputs) -> DataFrame:
              .join(listed_leaders(inputs.leaders), ["branch_id", "leader"], "left_semi")
              .select("branch_id", "week", "sku", "leader", "row_no", by_location.alias("part"))
              .select("*", "part.*").where("amount is not null").join(sheets, of_sku))
-    line = F.struct("branch_id", "week", "sku", "item_name", "sales_person", "warehouse", "usage_unit", "quantity")
-    lines = (inputs.sales.groupBy("order_no", "line_no").agg(F.any_value(line).alias("line"), F.count("*").alias("copies"))
-             .select("order_no", "line_no", "copies", "line.*"))
-    sold = (attributed_lines(lines, inputs.roster, inputs.leaders, model.locations).where("amount is not null")
+    # Read before copies are counted: what a line amounts to is shorter than its texts.
+    line = F.struct("branch_id", "week", "sku", "sales_person", "location", "unit", "amount")
+    lines = (measured_lines(inputs.sales, model.locations).groupBy("order_no", "line_no")
+             .agg(F.any_value(line).alias("line"), F.count("*").alias("copies"))
+             .select("order_no", "line_no", "copies", "line.*").where(IS_COUNTED).where("amount is not null"))
+    sold = (with_team_leader(lines, inputs.roster, people=inputs.sales)
+            .join(listed_leaders(inputs.leaders), ["branch_id", "leader"], "left_semi")
             .withColumn("amount", -F.col("amount") * F.col("copies")).join(sheets, of_sku))
     return reduce(DataFrame.unionByName, [entries(cells, F.col("alloc_round")), entries(extra, F.lit("extra")),
                                           entries(sold, F.lit("sold"), F.col("copies"))])

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartonledger.plans import balance as B
 from cartonledger.plans import next_form, repaired
+from cartonledger.plans.checks import sales_quarantine
 from cartonledger.plans.ledger import balance_ledger
 from cartonledger.sources.tables import Inputs
 from tests.builders import BRANCH, WEEK, form_cells, golden_inputs, make_inputs, sale
@@ -76,3 +78,9 @@ def test_next_form_has_every_sku_and_leader(spark, scratch):
         rows.setdefault(r.row_no, []).append(r.value)
     assert rows == {2: ["SKU", "Flavor", "Type", "bram", "mira", "Stock", "Type", "bram", "mira"],
                     3: ["B1", "Mint"], 4: ["B2"]}
+
+
+@pytest.mark.parametrize("query", [balance_ledger, lambda i: sales_quarantine(i.sales, i.roster, i.leaders)])
+def test_sales_lines_are_shuffled_once(spark, query):
+    plan = query(golden_inputs(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(order_no") == 1
