@@ -167,7 +167,8 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, length: int = 4096
     for, the ``ids`` themselves.  A null or empty text is the end id alone; repeated
     rows are packed each; an empty table gives no rows; other columns are ignored.
     """
-    pieces = stage(token_pieces(documents, tokenizer_path, length, end_id, with_ids), "token-pieces")
+    pieces = token_pieces(documents, tokenizer_path, length, end_id, with_ids)
+    pieces = stage(pieces.withColumn("place", F.monotonically_increasing_id()), "token-pieces")
     weight = pieces.select(F.sum(F.col("length") + PIECE_WEIGHT)).first()[0] or 0
     groups = max(1, -(-weight // group_tokens))
 
@@ -176,9 +177,12 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, length: int = 4096
         first = int(group["pack_group"].iloc[0]) << 32
         return group.drop(columns="pack_group").assign(sequence_id=first + sequence, offset=offset)
 
-    schema = PIECE_COLUMNS + (", ids binary" if with_ids else "") + ", sequence_id long, offset long"
+    # Packing needs lengths only; the ids, by far the most bytes, join their places afterwards.
+    schema = PIECE_COLUMNS + ", place long, sequence_id long, offset long"
     spread = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups))
-    packed = (pieces.withColumn("pack_group", spread).groupBy("pack_group")
+    packed = (pieces.drop("ids").withColumn("pack_group", spread).groupBy("pack_group")
               .applyInPandas(pack, schema))
+    if with_ids:
+        packed = packed.join(pieces.select("place", "ids"), "place")
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset",
                          *(["ids"] if with_ids else []))

@@ -40,6 +40,13 @@ def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def test_token_ids_stay_out_of_the_packing_itself(spark):
+    packed = pack_documents(documents(spark, ["a b", "c"]), vocabulary("word_bpe_49k.json"), with_ids=True)
+    plan = packed._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    groups = next(i for i, line in enumerate(plan) if "FlatMapGroupsInPandas" in line)
+    assert "ids" in packed.columns and " ids#" not in plan[groups] + plan[groups + 1]
+
+
 @odd
 def test_packing_keeps_every_id_in_place(spark, texts):
     texts = texts and [*texts, prose(3, 9000), "<|endoftext|> it's, isn't. A.B, '1234'", "ÀÉ. İI Σς, word.*** x", "İ, İ. aİ,"]
