@@ -77,3 +77,9 @@ def test_shuffles_grow_with_the_input(spark, tmp_path, monkeypatch):
     finally:
         for key, value in kept.items():
             spark.conf.set(key, value) if value else spark.conf.unset(key)
+
+
+def test_leader_report_is_shuffled_once_after_the_balance_is_put_together(spark):
+    plan = B.leader_report_from(golden_inputs(spark))._jdf.queryExecution().executedPlan().toString().splitlines()
+    union = next(i for i, line in enumerate(plan) if "Union" in line)
+    assert sum("Exchange" in line for line in plan[:union]) == 1
