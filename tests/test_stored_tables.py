@@ -16,6 +16,7 @@ from cartonledger.plans import balance as B
 from cartonledger.plans import report as R
 from cartonledger.sinks import tables as sink
 from cartonledger.sources import xlsx
+from cartonledger.sources.tables import inputs_of_weeks
 from cartonledger.streaming import jobs as ST
 from tests.builders import BRANCH, WEEK, golden_inputs
 
@@ -63,6 +64,12 @@ def test_stored_balance_follows_every_change(spark, scratch, monkeypatch):
     assert sorted(stored.collect()) == sorted(B.allocation_balance(full).collect())
 
 
+def test_inputs_selected_by_week_count_as_unchanged(spark):
+    inputs = golden_inputs(spark)
+    selected = inputs_of_weeks(inputs, inputs.form_files.select("branch_id", "week").distinct())
+    assert R.input_fingerprints(selected).collect() == R.input_fingerprints(inputs).collect()
+
+
 def test_first_balance_run_can_be_stopped(spark, scratch):
     (spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
      .parquet(f"{scratch}/index/v=1"))
