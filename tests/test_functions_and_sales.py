@@ -27,6 +27,13 @@ def test_lenient_number(spark):
                    Decimal("0.5")]
 
 
+def test_plain_and_padded_numbers_read_alike(spark):
+    plain = ["0", "-5", "00012", "99999999999999", "999999999999999", "-", "１２"]
+    padded = [f"\x85 {text}\n" for text in plain]
+    expected = [Decimal(0), Decimal(-5), Decimal(12), Decimal("99999999999999"), None, None, None]
+    assert _one_col(spark, plain, lenient_number) == _one_col(spark, padded, lenient_number) == expected
+
+
 def test_pack_size_rules(spark):
     values = ["Mint 12 Bars", "10bars", "3 barrels", "2.5 bars", "1,000 bars",
               "10 bars", "１２ bars", "Mango", None, "x 7  BAR y 9 bar"]
