@@ -16,7 +16,7 @@ from cartonledger.plans.report import EXPORT_SCHEMA, workbooks_from
 from cartonledger.plans.summaries import label_specs
 from cartonledger.session import ship_package
 from cartonledger.sinks.files import FILE_COLUMNS, read_files, write_files
-from cartonledger.sources.xlsx import iter_cells
+from cartonledger.sources.xlsx import tab_sizes
 
 # ---------------------------------------------------------------- workbooks
 
@@ -42,10 +42,9 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
             rows = []
             for file in batch.itertuples():
                 branch, week, name = file.file_path.split("/")
-                lines = {(sheet_no, row_no) for _, sheet_no, row_no, _, _ in iter_cells(file.content)}
-                tabs, leader = len({tab for tab, _ in lines}), unquote(name.removesuffix("Sum.xlsx"))
+                lines, leader = tab_sizes(file.content), unquote(name.removesuffix("Sum.xlsx"))
                 rows.append((int(branch.partition("=")[2]), dt.date.fromisoformat(week.partition("=")[2]), leader,
-                             f"{leader}Sum.xlsx", tabs, len(lines) - tabs, file.content))
+                             f"{leader}Sum.xlsx", len(lines), sum(lines) - len(lines), file.content))
             yield pd.DataFrame(rows, columns=EXPORT_SCHEMA.names)
 
     ship_package(spark)

@@ -11,7 +11,7 @@ from cartonledger.plans import balance as B
 from cartonledger.plans import handover as HO
 from cartonledger.plans.summaries import report_labels
 from cartonledger.sinks.files import FILE_COLUMNS, read_files, write_files
-from cartonledger.sources.xlsx import iter_cells
+from cartonledger.sources.xlsx import WorkbookError, build_workbook, iter_cells, tab_sizes
 from tests.builders import golden_inputs
 
 
@@ -41,6 +41,13 @@ def test_each_leader_gets_a_readable_workbook_file(spark, two_branches, scratch)
     assert {(r.n_sheets, r.n_rows, r.file_name == f"{r.leader}Sum.xlsx") for r in books.values()} == {(1, 4, True)}
 
 
+def test_tab_sizes_count_rows_with_cells():
+    tabs = [("Bars", [["SKU"], ["B001"], [], ["B002"]]), ("Notes", [[None]]), ("Empty", [])]
+    assert tab_sizes(build_workbook(tabs)) == [3, 1, 0]
+    with pytest.raises(WorkbookError):
+        tab_sizes(b"not a workbook")
+
+
 def test_tables_carry_their_own_leaders_labels(spark, two_branches, scratch):
     HO.write_labelled_tables(two_branches.withColumn("ca_sat", (F.col("ca_sat") * 0).cast("decimal(18,4)")), scratch)
     folder = HO.write_labelled_tables(two_branches, scratch)  # replaces the first
